@@ -15,27 +15,34 @@ from pyspark.sql import types as T
 _FLOAT_TYPES = (T.DoubleType, T.FloatType)
 
 
-def _present(df: DataFrame, c: str) -> Column:
+def _present(df: DataFrame, c: str, schema: T.StructType | None = None) -> Column:
     """The column with NaN read as NULL (for floating columns)."""
-    field = df.schema[c]
+    field = (schema or df.schema)[c]
     col = F.col(c)
     if isinstance(field.dataType, _FLOAT_TYPES):
         return F.nanvl(col, F.lit(None).cast(field.dataType))
     return col
 
 
+def _present_values(df: DataFrame, cols: Sequence[str], prefix: str = "_c") -> DataFrame:
+    """``cols`` as doubles named ``<prefix><i>``, NaN read as NULL."""
+    schema = df.schema
+    return df.select(*[_present(df, c, schema).cast("double").alias(f"{prefix}{i}") for i, c in enumerate(cols)])
+
+
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: type name, row count, non-null and null counts (NaN counts as null)."""
     cols = df.columns
+    schema = df.schema
     agg = df.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.count(_present(df, c)).alias(f"_nn{i}") for i, c in enumerate(cols)],
+        *[F.count(_present(df, c, schema)).alias(f"_nn{i}") for i, c in enumerate(cols)],
     )
     entries = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
+                F.lit(schema[c].dataType.simpleString()).alias("data_type"),
                 F.col(f"_nn{i}").alias("non_null_count"),
             )
             for i, c in enumerate(cols)
@@ -81,7 +88,8 @@ def describe_numeric(df: DataFrame, table_name: str, cols: Sequence[str]) -> Dat
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value) rows of the non-null values of ``cols``, as doubles."""
-    wide = df.select(*[_present(df, c).cast("double").alias(c) for c in cols])
+    schema = df.schema
+    wide = df.select(*[_present(df, c, schema).cast("double").alias(c) for c in cols])
     return wide.unpivot([], list(cols), "column_name", "value").where(F.col("value").isNotNull())
 
 
@@ -96,8 +104,9 @@ def pearson(x: Column, y: Column) -> Column:
 
 def target_correlations(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """Pearson correlation of each feature with the target, all in one aggregation."""
-    t = _present(df, target).cast("double")
-    agg = df.agg(*[pearson(_present(df, f).cast("double"), t).alias(f"_r{i}") for i, f in enumerate(features)])
+    vals = _present_values(df, list(features) + [target])
+    t = F.col(f"_c{len(features)}")
+    agg = vals.agg(*[pearson(F.col(f"_c{i}"), t).alias(f"_r{i}") for i in range(len(features))])
     entries = F.array(
         *[F.struct(F.lit(f).alias("feature"), F.col(f"_r{i}").alias("correlation")) for i, f in enumerate(features)]
     )
@@ -105,22 +114,31 @@ def target_correlations(df: DataFrame, target: str, features: Sequence[str]) ->
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(a, b, r) for every ordered pair of columns, a = b included, from one aggregation over the
-    unordered pairs; r(a, b) = r(b, a) by construction."""
-    vals = {c: _present(df, c).cast("double") for c in cols}
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    agg = df.agg(
-        *[
-            (pearson(vals[cols[i]], vals[cols[j]]) if i != j else _self_r(vals[cols[i]])).alias(f"_r{i}_{j}")
-            for i, j in pairs
-        ]
+    """(a, b, r) for every ordered pair of columns, a = b included; r(a, b) = r(b, a) exactly.
+
+    Each row is expanded into its unordered column pairs inside one codegen'd stage and the pairs
+    are aggregated by pair id with map-side partial aggregation, so only one small state per pair
+    and partition is shuffled. The work is rows x pairs, as for any all-pairs correlation.
+    """
+    k = len(cols)
+    pairs = ", ".join(
+        f"named_struct('i', {i}, 'j', {j}, 'x', _c{i}, 'y', _c{j})" for i in range(k) for j in range(i, k)
+    )
+    expanded = _present_values(df, cols).selectExpr(f"inline(array({pairs}))")
+    x, y = F.col("x"), F.col("y")
+    per_pair = expanded.groupBy("i", "j").agg(
+        F.when(F.col("i") == F.col("j"), _self_r(x)).otherwise(pearson(x, y)).alias("r")
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    mirrored = per_pair.where(F.col("i") != F.col("j")).select(
+        F.col("j").alias("i"), F.col("i").alias("j"), "r"
+    )
+    both = per_pair.unionByName(mirrored).select(F.col("i").alias("p"), F.col("j").alias("q"), "r")
+    return both.select(
+        F.element_at(names, F.col("p") + 1).alias("a"),
+        F.element_at(names, F.col("q") + 1).alias("b"),
+        "r",
     )
-    entries = []
-    for i, j in pairs:
-        entries.append(F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"), F.col(f"_r{i}_{j}").alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("a"), F.lit(cols[i]).alias("b"), F.col(f"_r{i}_{j}").alias("r")))
-    return agg.select(F.inline(F.array(*entries)))
 
 
 def _self_r(x: Column) -> Column:
