@@ -1,7 +1,12 @@
 """Sales mart reporting: actuals, marketing attribution, targets and the stacked weekly report."""
 
 from sparkmart.plans.sales.jobs import (
+    PRODUCT_COLUMNS,
+    REPORT_KEYS,
+    REPORT_LAYOUT,
+    REPORT_MEASURES,
     SalesConfig,
+    TARGET_KEYS,
     ad_asin_bridge,
     calendar_keys,
     classify_sales_channel,
@@ -51,7 +56,12 @@ from sparkmart.plans.sales.jobs import (
 )
 
 __all__ = [
+    "PRODUCT_COLUMNS",
+    "REPORT_KEYS",
+    "REPORT_LAYOUT",
+    "REPORT_MEASURES",
     "SalesConfig",
+    "TARGET_KEYS",
     "ad_asin_bridge",
     "calendar_keys",
     "classify_sales_channel",

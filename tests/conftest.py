@@ -56,6 +56,7 @@ def spark(scratch):
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+            "spark.sql.maxMetadataStringLength": "2000",
         },
     )
     yield session
