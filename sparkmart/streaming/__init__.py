@@ -1,0 +1,8 @@
+"""Incremental runs.
+
+Every workload in this package is a bounded batch over tables: the reports are recomputed for a
+run date (``as_of``) and written into that date's folder, which a rerun replaces. Their trailing
+windows (30 days of fulfilment, 45 days of order history) are filters on a batch scan, not
+event-time state, so there is no stream operator, watermark or state store here. A scheduler that
+reruns the reports weekly lives outside the library; ``sparkmart.cli`` is what it calls.
+"""

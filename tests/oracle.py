@@ -24,7 +24,7 @@ def duck_connect(root: str) -> duckdb.DuckDBPyConnection:
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duck_connect(root)
     rel = con.sql(sql)
-    table = rel.fetch_arrow_table() if hasattr(rel, "fetch_arrow_table") else rel.arrow()
+    table = rel.to_arrow_table() if hasattr(rel, "to_arrow_table") else rel.fetch_arrow_table()
     if isinstance(table, pa.RecordBatchReader):
         table = table.read_all()
     return list(table.column_names), [tuple(r.values()) for r in table.to_pylist()]

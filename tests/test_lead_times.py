@@ -152,3 +152,14 @@ def test_report_rerun_replaces_its_own_week(spark, sf001, scratch):
     week = written.where(F.col("as_of") == "2024-07-01").drop("as_of")
     assert sorted(map(tuple, week.collect())) == sorted(map(tuple, first.collect()))
     assert {str(r[0]) for r in written.select("as_of").distinct().collect()} == {"2024-07-01", "2024-06-24"}
+
+
+def test_command_line_writes_the_report(spark, sf0001, scratch):
+    import os
+
+    from sparkmart import cli
+
+    out = os.path.join(scratch, "cli_fulfillment")
+    cli.main(["fulfillment-report", "--tables", sf0001, "--out", out, "--as-of", "2024-07-01"])
+    written = spark.read.parquet(out)
+    assert written.count() > 0 and "variant_id" in written.columns
