@@ -13,8 +13,10 @@ from sparkmart.plans.sales.jobs import (
     classify_target_channel,
     cost_measures,
     country_mapping,
+    customer_counts,
     customer_measures,
     customer_metrics,
+    customer_revenue_measures,
     daily_targets,
     expected_costs,
     expected_revenue,
@@ -24,8 +26,11 @@ from sparkmart.plans.sales.jobs import (
     marketing_attribution,
     marketing_costs_branch,
     marketing_roi_by_asin,
+    merge_measures,
+    order_counts,
     overstock_flag,
     product_ad_costs,
+    product_group_keys,
     restock_alerts,
     revenue_measures,
     run_ad_asin_bridge,
@@ -68,8 +73,10 @@ __all__ = [
     "classify_target_channel",
     "cost_measures",
     "country_mapping",
+    "customer_counts",
     "customer_measures",
     "customer_metrics",
+    "customer_revenue_measures",
     "daily_targets",
     "expected_costs",
     "expected_revenue",
@@ -79,8 +86,11 @@ __all__ = [
     "marketing_attribution",
     "marketing_costs_branch",
     "marketing_roi_by_asin",
+    "merge_measures",
+    "order_counts",
     "overstock_flag",
     "product_ad_costs",
+    "product_group_keys",
     "restock_alerts",
     "revenue_measures",
     "run_ad_asin_bridge",

@@ -20,9 +20,11 @@ Plan notes for large inputs:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import (
@@ -170,24 +172,69 @@ def cost_measures() -> dict[str, Column]:
     }
 
 
-def customer_measures() -> dict[str, Column]:
-    """Distinct orders and customers, and new-customer counts and revenue. A NULL flag is not new."""
+def _new_customer_flags() -> tuple[Column, Column]:
+    """Whether a line is from a new customer globally and in its channel. A NULL flag is not new."""
+    return (
+        F.coalesce(F.col("is_existing_customer") == F.lit(False), F.lit(False)),
+        F.coalesce(F.col("is_existing_customer_channel") == F.lit(False), F.lit(False)),
+    )
+
+
+def customer_revenue_measures() -> dict[str, Column]:
+    """Gross and net revenue of new customers, globally and per channel (plain sums)."""
     p = _p()
-    new_global = F.coalesce(F.col("is_existing_customer") == F.lit(False), F.lit(False))
-    new_channel = F.coalesce(F.col("is_existing_customer_channel") == F.lit(False), F.lit(False))
-    gross, net, cust = F.col("item_revenue_gross"), F.col("item_revenue_net"), F.col("customer_surrogate_key")
+    new_global, new_channel = _new_customer_flags()
+    gross, net = F.col("item_revenue_gross"), F.col("item_revenue_net")
     zero = F.lit(0).cast("decimal(18,2)")
     return {
-        "orders_plenty_quantity": F.count_distinct(F.col("order_id")),
-        "orders_external_quantity": F.count_distinct(F.col("order_external_id")),
         "global_NC_gross_revenue": F.sum(F.when(new_global, gross * p).otherwise(zero)).cast("decimal(38,6)"),
         "channel_NC_gross_revenue": F.sum(F.when(new_channel, gross * p).otherwise(zero)).cast("decimal(38,6)"),
         "global_NC_net_revenue": F.sum(F.when(new_global, net * p).otherwise(zero)).cast("decimal(38,6)"),
         "channel_NC_net_revenue": F.sum(F.when(new_channel, net * p).otherwise(zero)).cast("decimal(38,6)"),
+    }
+
+
+def customer_measures() -> dict[str, Column]:
+    """Distinct orders and customers, and new-customer counts and revenue, as one aggregation."""
+    new_global, new_channel = _new_customer_flags()
+    cust = F.col("customer_surrogate_key")
+    m = {
+        "orders_plenty_quantity": F.count_distinct(F.col("order_id")),
+        "orders_external_quantity": F.count_distinct(F.col("order_external_id")),
         "global_NC": F.count_distinct(F.when(new_global, cust)),
         "channel_NC": F.count_distinct(F.when(new_channel, cust)),
         "customers_quantity": F.count_distinct(cust),
     }
+    m.update(customer_revenue_measures())
+    return m
+
+
+def order_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct order ids and external order ids per group."""
+    return rows.groupBy(*keys).agg(
+        F.count_distinct("order_id").alias("orders_plenty_quantity"),
+        F.count_distinct("order_external_id").alias("orders_external_quantity"),
+    )
+
+
+def customer_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct customers, and distinct new customers globally and per channel, per group.
+
+    Two plain aggregations instead of three distinct counts: first one row per group and customer
+    with "any line new" flags (map-side combined, so a customer with many lines is one row per
+    task), then a count of those rows. A NULL customer is kept as a row so that every group
+    appears, but is not counted.
+    """
+    new_global, new_channel = _new_customer_flags()
+    cust = F.col("customer_surrogate_key")
+    per_customer = rows.groupBy(*keys, "customer_surrogate_key").agg(
+        F.bool_or(new_global).alias("_new_global"), F.bool_or(new_channel).alias("_new_channel")
+    )
+    return per_customer.groupBy(*keys).agg(
+        F.count(cust).alias("customers_quantity"),
+        F.count_if(F.col("_new_global") & cust.isNotNull()).alias("global_NC"),
+        F.count_if(F.col("_new_channel") & cust.isNotNull()).alias("channel_NC"),
+    )
 
 
 def expected_revenue(sales: DataFrame, cfg: SalesConfig = SalesConfig()) -> DataFrame:
@@ -543,6 +590,70 @@ def _finish_branch(agg: DataFrame, launches: DataFrame, cfg: SalesConfig) -> Dat
     return pad_columns(out, REPORT_LAYOUT)
 
 
+# Catalogue attributes among the report keys; each is a function of the catalogue row.
+_PRODUCT_ATTRS = (
+    "product_type",
+    "category_level_1",
+    "product_corner_type",
+    "product_title_quantity",
+    "product_title",
+    "product_size_quantity",
+    "master_id",
+    "product_asin",
+)
+
+# Grouping keys of the actuals: the report keys with the catalogue attributes replaced by one
+# product_key (see product_group_keys).
+_ACTUALS_KEYS = tuple(k for k in _AGG_KEYS if k not in _PRODUCT_ATTRS) + ("product_key",)
+
+
+def product_group_keys(products: DataFrame) -> DataFrame:
+    """Catalogue rows with their report attributes and a compact ``product_key`` for them.
+
+    ``product_key`` is the smallest item_variation_id among rows with the same eight attributes, and
+    NULL when all eight are NULL (the same attributes as a sale without a catalogue row). Grouping
+    sales by it is grouping by the attributes, but shuffles one long instead of eight columns.
+    """
+    attrs = products.select(
+        "item_variation_id",
+        "product_type",
+        "category_level_1",
+        "product_corner_type",
+        "product_title_quantity",
+        "product_title",
+        F.col("quantity").alias("product_size_quantity"),
+        "master_id",
+        "product_asin",
+    )
+    all_null = F.coalesce(*[F.col(a).cast("string") for a in _PRODUCT_ATTRS]).isNull()
+    same_attrs = Window.partitionBy(*_PRODUCT_ATTRS)
+    return attrs.withColumn(
+        "product_key", F.when(all_null, F.lit(None)).otherwise(F.min("item_variation_id").over(same_attrs))
+    )
+
+
+def merge_measures(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """Combine aggregates of the same groups computed by separate aggregations.
+
+    Every measure column comes from exactly one part; the parts are stacked with NULL in the
+    measures they lack and regrouped, which treats NULL keys as equal (unlike an equi-join) and
+    shuffles only aggregated rows.
+    """
+    types = {}
+    for part in parts:
+        for field in part.schema.fields:
+            if field.name not in keys:
+                types[field.name] = field.dataType
+    padded = [
+        part.select(
+            *keys, *[F.col(n) if n in part.columns else F.lit(None).cast(t).alias(n) for n, t in types.items()]
+        )
+        for part in parts
+    ]
+    stacked = reduce(DataFrame.unionByName, padded)
+    return stacked.groupBy(*keys).agg(*[F.any_value(n, True).alias(n) for n in types])
+
+
 def sales_actuals(
     sales: DataFrame,
     products: DataFrame,
@@ -557,6 +668,10 @@ def sales_actuals(
 
     ``pricing`` (product_asin, pricing_date, list_price, list_price_d2c) adds same-day mean list
     prices; without it the two price columns are NULL.
+
+    The measures are three aggregations over the same lines, merged per group: plain sums (map-side
+    combined), distinct order ids, and customers counted per (group, customer) first. One combined
+    aggregation would copy every line once per distinct count with all sum buffers attached.
     """
     if launches is None:
         launches = launch_dates(sales, products, as_of, cfg)
@@ -565,18 +680,8 @@ def sales_actuals(
         & (F.col("order_purchased_on") >= date_literal(cfg.start_date))
         & (F.col("order_purchased_on") < date_literal(parse_as_of(as_of)))
     )
-    dp = products.select(
-        "item_variation_id",
-        "product_type",
-        "category_level_1",
-        "product_corner_type",
-        "product_title_quantity",
-        "product_title",
-        F.col("quantity").alias("product_size_quantity"),
-        "master_id",
-        "product_asin",
-    )
-    rows = _with_stock(kept, dp, inventory)
+    catalogue = product_group_keys(products)
+    rows = _with_stock(kept, catalogue.select("item_variation_id", "master_id", "product_asin", "product_key"), inventory)
     if pricing is not None:
         prices = pricing.select(
             "product_asin", F.col("pricing_date").alias("order_purchased_on"), "list_price", "list_price_d2c"
@@ -592,15 +697,22 @@ def sales_actuals(
         ch.sales_platform_detailed(g).alias("platform_detailed"),
         ch.sales_platform_detailed_country(g, n).alias("platform_detailed_country"),
     )
-    measures = {**stock_measures()}
+    sums = {**stock_measures()}
     if pricing is not None:
-        measures["amazon_price"] = F.avg("list_price")
-        measures["d2c_price"] = F.avg("list_price_d2c")
-    measures.update(revenue_measures(cfg))
-    measures.update(customer_measures())
-    measures.update(cost_measures())
-    agg = rows.groupBy(*_AGG_KEYS).agg(*[c.alias(k) for k, c in measures.items()])
-    return _finish_branch(agg, launches, cfg)
+        sums["amazon_price"] = F.avg("list_price")
+        sums["d2c_price"] = F.avg("list_price_d2c")
+    sums.update(revenue_measures(cfg))
+    sums.update(customer_revenue_measures())
+    sums.update(cost_measures())
+    keys = list(_ACTUALS_KEYS)
+    agg = merge_measures(
+        keys,
+        rows.groupBy(*keys).agg(*[c.alias(k) for k, c in sums.items()]),
+        order_counts(rows, keys),
+        customer_counts(rows, keys),
+    )
+    attrs = catalogue.where(F.col("product_key") == F.col("item_variation_id")).select("product_key", *_PRODUCT_ATTRS)
+    return _finish_branch(agg.join(attrs, "product_key", "left"), launches, cfg)
 
 
 def marketing_costs_branch(

@@ -164,3 +164,85 @@ def test_sales_actuals_match_item_level_measures(spark, sf001):
     )
     item = sales.expected_revenue(reps).agg(F.sum("gross_revenue"), F.sum("items_sold")).first()
     assert actual[0] == item[0] and actual[1] == item[1]
+
+
+def _actuals_one_aggregation(s, p, inv, cfg=sales.SalesConfig()):
+    """Straightforward form of the actuals: one aggregation over all 17 report keys."""
+    from sparkmart.functions import week_label
+    from sparkmart.plans.sales import channels as ch
+    from sparkmart.plans.sales.jobs import _AGG_KEYS, _finish_branch
+
+    kept = s.where(
+        F.col("order_referrer_grouping").isin(*cfg.rules.sales_channels)
+        & (F.col("order_purchased_on") >= "2021-04-01")
+        & (F.col("order_purchased_on") < "2024-07-01")
+    )
+    dp = p.select(
+        "item_variation_id", "product_type", "category_level_1", "product_corner_type", "product_title_quantity",
+        "product_title", F.col("quantity").alias("product_size_quantity"), "master_id", "product_asin",
+    )
+    snaps = inv.select("master_id", F.col("inventory_date").alias("order_purchased_on"), "daily_total_quantity")
+    g, n = F.col("order_referrer_grouping"), F.col("order_referrer_name")
+    rows = kept.join(dp, "item_variation_id", "left").join(snaps, ["master_id", "order_purchased_on"], "left").select(
+        "*",
+        F.date_format("order_purchased_on", "yyyy-MM").alias("year_month"),
+        week_label("order_purchased_on").alias("week_ISO"),
+        F.col("order_brand_name").alias("brand_name"),
+        ch.sales_main_platform(g).alias("main_platform"),
+        ch.sales_platform_detailed(g).alias("platform_detailed"),
+        ch.sales_platform_detailed_country(g, n).alias("platform_detailed_country"),
+    )
+    m = {**sales.stock_measures(), **sales.revenue_measures(cfg), **sales.customer_measures(), **sales.cost_measures()}
+    agg = rows.groupBy(*_AGG_KEYS).agg(*[c.alias(k) for k, c in m.items()])
+    return _finish_branch(agg, sales.launch_dates(s, p), cfg)
+
+
+def _same_rows(a, b):
+    assert a.columns == b.columns
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_sales_actuals_equal_one_aggregation_on_odd_rows(spark):
+    """Split aggregation and compact product key give the same rows as one plain aggregation.
+
+    The rows are made up for the test: a NULL customer, a new customer with a NULL flag, two
+    catalogue rows with identical attributes, one with all attributes NULL, and a sale with no
+    catalogue row.
+    """
+    rows = [
+        _sale(2, order=1, cust=7),
+        _sale(1, order=1, cust=7, item=2),
+        _sale(3, order=2, cust=None, item=2),
+        _sale(1, order=3, cust=8, new=True, item=3),
+        _sale(0, order=4, cust=8, item=4),
+        _sale(1, order=5, cust=9, item=99),
+        _sale(None, gross=None, net=None, order=6, cust=9, new=True, item=1),
+    ]
+    odd = list(_sale(1, order=7, cust=10, item=1))
+    odd[18] = None  # existing-customer flag unknown
+    rows.append(tuple(odd))
+    s = spark.createDataFrame(rows, SALES_SCHEMA)
+    created = dt.datetime(2024, 1, 1)
+    p = spark.createDataFrame(
+        [
+            (1, 10, "A1", "P1", "M", "Brand A", "t", "c", "x", "1", "Title", 1, dt.date(2024, 1, 1), created),
+            (2, 10, "A1", "P1", "M", "Brand A", "t", "c", "x", "1", "Title", 1, dt.date(2024, 1, 1), created),
+            (3, 11, "A3", "P1", "M", "Brand A", "t", "c", "x", "1", "Other", 2, dt.date(2024, 1, 1), created),
+            (4, None, None, None, None, None, None, None, None, None, None, None, None, None),
+        ],
+        PRODUCT_SCHEMA,
+    )
+    inv = spark.createDataFrame(
+        [(10, DAY, 5.0), (10, DAY, 7.0), (11, DAY, 0.0)],
+        "master_id long, inventory_date date, daily_total_quantity double",
+    )
+    _same_rows(sales.sales_actuals(s, p, inv), _actuals_one_aggregation(s, p, inv))
+
+
+def test_sales_actuals_equal_one_aggregation_on_tables(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        s = spark.read.parquet(f"{root}/dm_fact_sales_b2c.parquet")
+        p = spark.read.parquet(f"{root}/dim_products.parquet")
+        inv = spark.read.parquet(f"{root}/fact_inventory_history.parquet")
+        _same_rows(sales.run_sales_actuals(spark, root), _actuals_one_aggregation(s, p, inv))
