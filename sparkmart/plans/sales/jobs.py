@@ -6,9 +6,13 @@ sales plan. They are never joined to each other.
 
 Plan notes for large inputs:
 * Every fact scan gets its date range and channel list as pushed-down Parquet filters.
-* Aggregations use map-side partial aggregation; distinct counts go through Spark's expand
-  rewrite, which shuffles on (group keys, distinct value) first, so a hot item or channel is
-  spread over many tasks before the final per-group merge.
+* Aggregations use map-side partial aggregation. The actuals keep their plain sums, their two
+  distinct order counts and their customer counts in separate aggregations over the same lines:
+  order counts shuffle on (group keys, order id) first and customers are grouped per (group keys,
+  customer) first, so a hot item or channel is spread over many tasks before the per-group merge,
+  and no line is copied with the sum buffers attached.
+* The actuals group by one compact product key instead of eight catalogue columns; the
+  attributes are joined back to the aggregated rows.
 * Columns that are functions of other grouping keys (calendar labels, launch weeks, the
   overstock flag) are added after the aggregation, which keeps the shuffled rows narrow and joins
   the launch dates to the aggregated rows instead of to every sales line.
