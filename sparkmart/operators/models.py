@@ -8,8 +8,9 @@ DataFrames so they can be written like any other report.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
@@ -135,10 +136,34 @@ def sensitivity_sweep(
 
 
 def persist_for_training(df: DataFrame) -> DataFrame:
-    """Training rows are read once per tree level; keep them (memory, spilling to disk)."""
+    """Training rows are read once per tree level; keep them (memory, spilling to disk).
+
+    Every tree level and boosting round runs one task per partition, so rows that arrive in fewer
+    partitions than the session's default parallelism (a small table in one file) are spread
+    round-robin first; inputs with more partitions keep their scan partitioning (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def fit_many(
+    train: DataFrame, features: Sequence[str], estimators: dict[str, object], parallelism: int | None = None
+) -> dict[str, PipelineModel]:
+    """Fit several estimators on the same rows at the same time.
+
+    Each fit submits its own Spark jobs from its own thread, so the fits share the free task slots
+    instead of waiting for each other (as the ``parallelism`` setting of MLlib's model tuning
+    does). ``train`` should be persisted; every fit reads it.
+    """
+    names = list(estimators)
+    with ThreadPoolExecutor(max_workers=parallelism or len(names)) as pool:
+        target = inheritable_thread_target(train.sparkSession)(fit)
+        running = {n: pool.submit(target, train, features, estimators[n]) for n in names}
+        return {n: running[n].result() for n in names}
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     model.write().overwrite().save(path)
     return path

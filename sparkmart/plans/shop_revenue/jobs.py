@@ -78,7 +78,7 @@ def fit_forest(spark: SparkSession, train: DataFrame, cfg: ShopModelConfig = Sho
 def shop_revenue_models(spark: SparkSession, train: DataFrame, test: DataFrame, cfg: ShopModelConfig = ShopModelConfig()):
     """Fit the five regressors on ``train``; returns (r2 table, fitted models by name)."""
     cached = ml.persist_for_training(train)
-    fitted = {name: ml.fit(cached, ds.SHOP_FEATURES, est) for name, est in estimators(spark, cfg).items()}
+    fitted = ml.fit_many(cached, ds.SHOP_FEATURES, estimators(spark, cfg))
     cached.unpersist()
     table = None
     for name, model in fitted.items():
