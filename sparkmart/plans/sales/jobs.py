@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions import (
@@ -629,10 +629,14 @@ def product_group_keys(products: DataFrame) -> DataFrame:
         "master_id",
         "product_asin",
     )
-    all_null = F.coalesce(*[F.col(a).cast("string") for a in _PRODUCT_ATTRS]).isNull()
-    same_attrs = Window.partitionBy(*_PRODUCT_ATTRS)
-    return attrs.withColumn(
-        "product_key", F.when(all_null, F.lit(None)).otherwise(F.min("item_variation_id").over(same_attrs))
+    # One row per attribute tuple (map-side combined, so a tuple shared by many rows is no hot
+    # task), joined back NULL-safely; the planner broadcasts the tuples when they are small.
+    firsts = attrs.groupBy(*_PRODUCT_ATTRS).agg(F.min("item_variation_id").alias("product_key")).alias("k")
+    rows = attrs.alias("a")
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"k.{c}")) for c in _PRODUCT_ATTRS]
+    all_null = F.coalesce(*[F.col(f"a.{c}").cast("string") for c in _PRODUCT_ATTRS]).isNull()
+    return rows.join(firsts, same, "inner").select(
+        "a.*", F.when(all_null, F.lit(None)).otherwise(F.col("k.product_key")).alias("product_key")
     )
 
 
