@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkmart.session import shared_dir
+
 _FLOAT_TYPES = (T.DoubleType, T.FloatType)
 
 
@@ -61,7 +63,8 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
 def describe_numeric(df: DataFrame, table_name: str, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample deviation, min, interpolated quartiles and max of each column.
 
-    Quartiles are exact (linear interpolation between order statistics at q * (n - 1)).
+    Quartiles are exact (linear interpolation between order statistics at q * (n - 1)) and are
+    computed by ``exact_quantiles``, which never gathers a column's values into one group.
     """
     long = _long_values(df, cols)
     stats = long.groupBy("column_name").agg(
@@ -69,23 +72,71 @@ def describe_numeric(df: DataFrame, table_name: str, cols: Sequence[str]) -> Dat
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("value").alias("max"),
     )
-    return stats.select(
+    quartiles = exact_quantiles(long, "column_name", "value", (0.25, 0.5, 0.75))
+    return stats.join(quartiles, "column_name", "left").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
         "count",
         "mean",
         "std",
         "min",
-        F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"),
+        F.col("q0").alias("p25"),
+        F.col("q1").alias("p50"),
+        F.col("q2").alias("p75"),
         "max",
     )
 
 
+def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``key`` as columns q0, q1, ... (one per entry of ``probs``).
+
+    A quantile q sits at position h = q * (n - 1) of the sorted non-NULL values and is
+    interpolated linearly between the values at floor(h) and ceil(h).
+
+    The values are never gathered per key. Distinct (key, value) pairs are counted (map-side
+    combined, so a value repeated on a third of the rows is one row), range-partitioned by
+    (key, value) and checkpointed, which fixes each pair's partition. The running count of each
+    partition is a small table that tells which partitions hold the wanted positions; only those
+    partitions are sorted, each in its own task.
+    """
+    shared_dir(long.sparkSession)
+    counted = long.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counted.repartitionByRange(key, value).withColumn("_part", F.spark_partition_id()).checkpoint()
+
+    sizes = ranged.groupBy(key, "_part").agg(F.sum("_n").alias("_size"))
+    parts = sizes.select(
+        key, "_part", "_size", (F.sum("_size").over(Window.partitionBy(key).orderBy("_part")) - F.col("_size")).alias("_before")
+    )
+    totals = sizes.groupBy(key).agg(F.sum("_size").alias("_total"))
+    wanted = totals.select(
+        key,
+        F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(q)).alias("_q")) for i, q in enumerate(probs)])),
+        "_total",
+    ).select(key, "_i", (F.col("_q") * (F.col("_total") - F.lit(1))).alias("_h"))
+    ranks = wanted.select(key, "_i", "_h", F.explode(F.array_distinct(F.array(F.floor("_h"), F.ceil("_h")))).alias("_rank"))
+    located = ranks.join(parts, key).where(
+        (F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_size"))
+    )
+
+    needed = located.select(key, "_part").distinct()
+    in_order = Window.partitionBy(key, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = ranged.join(needed, [key, "_part"], "left_semi").select(
+        key, "_part", value, "_n", F.sum("_n").over(in_order).alias("_upto")
+    )
+    picked = located.join(ordered, [key, "_part"]).where(
+        (F.col("_rank") >= F.col("_before") + F.col("_upto") - F.col("_n")) & (F.col("_rank") < F.col("_before") + F.col("_upto"))
+    )
+    lo, hi = F.floor("_h"), F.ceil("_h")
+    per_prob = picked.groupBy(key, "_i", "_h").agg(
+        F.max(F.when(F.col("_rank") == lo, F.col(value))).alias("_lo"),
+        F.max(F.when(F.col("_rank") == hi, F.col(value))).alias("_hi"),
+    )
+    q = F.when(lo == hi, F.col("_lo")).otherwise((hi - F.col("_h")) * F.col("_lo") + (F.col("_h") - lo) * F.col("_hi"))
+    return per_prob.groupBy(key).agg(*[F.max(F.when(F.col("_i") == i, q)).alias(f"q{i}") for i in range(len(probs))])
+
+
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value) rows of the non-null values of ``cols``, as doubles."""
     schema = df.schema

@@ -96,3 +96,31 @@ def test_split_depends_on_id_only(spark):
     df = spark.createDataFrame([(i,) for i in range(50)] * 2, "id long")
     out = assign_split(df, "t", "id", 0.5).groupBy("id").agg(F.countDistinct("side").alias("n"))
     assert out.where(F.col("n") != 1).count() == 0
+
+
+def test_exact_quantiles_match_sorted_positions(spark):
+    """Quantiles at q * (n - 1) with linear interpolation, as NumPy's default, on odd values: a
+    value repeated on a third of the rows, repeats, NULLs, a key with one value, a key with two."""
+    import random
+
+    import numpy as np
+
+    from sparkmart.operators.profiling import exact_quantiles
+
+    rnd = random.Random(7)
+    rows = [("hot", 5.0)] * 400 + [("hot", float(rnd.randint(-50, 50))) for _ in range(800)]
+    rows += [("spread", rnd.uniform(-1e6, 1e6)) for _ in range(999)] + [("spread", None)] * 5
+    rows += [("one", 3.5), ("two", 1.0), ("two", 2.0), ("nulls", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = (0.0, 0.25, 0.5, 0.75, 0.9, 1.0)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        got = {r.k: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles(df, "k", "v", probs).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert set(got) == {"hot", "spread", "one", "two"}
+    for key in got:
+        values = np.array([v for k, v in rows if k == key and v is not None])
+        want = np.percentile(values, [q * 100 for q in probs])
+        assert np.allclose(got[key], want, rtol=1e-12, atol=1e-9), (key, got[key], want)
