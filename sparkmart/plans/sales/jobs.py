@@ -252,12 +252,44 @@ def expected_costs(sales: DataFrame) -> DataFrame:
     return sales.groupBy("order_purchased_on", "item_variation_id").agg(*[c.alias(n) for n, c in m.items()])
 
 
+def merge_measures(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """Combine aggregates of the same groups computed by separate aggregations.
+
+    Every measure column comes from exactly one part; the parts are stacked with NULL in the
+    measures they lack and regrouped, which treats NULL keys as equal (unlike an equi-join) and
+    shuffles only aggregated rows.
+    """
+    types = {}
+    for part in parts:
+        for field in part.schema.fields:
+            if field.name not in keys:
+                types[field.name] = field.dataType
+    padded = [
+        part.select(
+            *keys, *[F.col(n) if n in part.columns else F.lit(None).cast(t).alias(n) for n, t in types.items()]
+        )
+        for part in parts
+    ]
+    stacked = reduce(DataFrame.unionByName, padded)
+    return stacked.groupBy(*keys).agg(*[F.any_value(n, True).alias(n) for n in types])
+
+
 def customer_metrics(sales: DataFrame) -> DataFrame:
     """Order, customer and new-customer measures per month and referrer group, all sales rows.
-    Distinct counts cannot be added across rows."""
-    m = customer_measures()
+    Distinct counts cannot be added across rows.
+
+    Like the actuals, the new-customer revenue sums, the distinct order counts and the customer
+    counts are separate aggregations merged per group (no line is copied per distinct count).
+    """
     keyed = sales.withColumn("year_month", F.date_format("order_purchased_on", "yyyy-MM"))
-    out = keyed.groupBy("year_month", "order_referrer_grouping").agg(*[c.alias(n) for n, c in m.items()])
+    keys = ["year_month", "order_referrer_grouping"]
+    sums = customer_revenue_measures()
+    out = merge_measures(
+        keys,
+        keyed.groupBy(*keys).agg(*[c.alias(n) for n, c in sums.items()]),
+        order_counts(keyed, keys),
+        customer_counts(keyed, keys),
+    )
     return out.select(
         "year_month",
         "order_referrer_grouping",
@@ -640,28 +672,6 @@ def product_group_keys(products: DataFrame) -> DataFrame:
     )
 
 
-def merge_measures(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
-    """Combine aggregates of the same groups computed by separate aggregations.
-
-    Every measure column comes from exactly one part; the parts are stacked with NULL in the
-    measures they lack and regrouped, which treats NULL keys as equal (unlike an equi-join) and
-    shuffles only aggregated rows.
-    """
-    types = {}
-    for part in parts:
-        for field in part.schema.fields:
-            if field.name not in keys:
-                types[field.name] = field.dataType
-    padded = [
-        part.select(
-            *keys, *[F.col(n) if n in part.columns else F.lit(None).cast(t).alias(n) for n, t in types.items()]
-        )
-        for part in parts
-    ]
-    stacked = reduce(DataFrame.unionByName, padded)
-    return stacked.groupBy(*keys).agg(*[F.any_value(n, True).alias(n) for n in types])
-
-
 def sales_actuals(
     sales: DataFrame,
     products: DataFrame,
