@@ -1,15 +1,18 @@
 """Fulfillment performance: business days from purchase order to shipment, by fulfilment source.
 
 Sources: the product's own vendor (OEM), a distributor (WD) or the third-party logistics
-warehouse (3PL). The weekly report covers order lines of the trailing window before ``as_of``.
+warehouse (3PL). The weekly report covers order lines of the trailing window before ``as_of``;
+the time trend follows the weekly business days per source over the whole order history.
 """
 
 from sparkmart.plans.fulfillment.jobs import (
     FulfillmentConfig,
     fulfillment_report,
     fulfillment_source_metrics,
+    fulfillment_time_trend,
     run_fulfillment_report,
     run_fulfillment_source_metrics,
+    run_fulfillment_time_trend,
     run_shipment_business_days,
     run_shipment_details,
     shipment_business_days,
@@ -20,8 +23,10 @@ __all__ = [
     "FulfillmentConfig",
     "fulfillment_report",
     "fulfillment_source_metrics",
+    "fulfillment_time_trend",
     "run_fulfillment_report",
     "run_fulfillment_source_metrics",
+    "run_fulfillment_time_trend",
     "run_shipment_business_days",
     "run_shipment_details",
     "shipment_business_days",

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions import business_days, parse_as_of, truncated_avg, ts_literal
+from sparkmart.functions import business_days, parse_as_of, truncated_avg, ts_literal, week_start
 from sparkmart.operators.relational import count_distinct_composite
 from sparkmart.plans import DEFAULT_AS_OF
 from sparkmart.sources import load_tables, write_report
@@ -24,7 +24,7 @@ from sparkmart.sources import load_tables, write_report
 
 @dataclass(frozen=True)
 class FulfillmentConfig:
-    days: int = 30  # trailing window of order dates
+    days: int | None = 30  # trailing window of order dates; None keeps the whole history
     third_party_id: int = 2356  # the third-party logistics warehouse's vendor id
     purchase_order_statuses: tuple[str, ...] = ("COMPL", "SHIPD")
 
@@ -48,12 +48,14 @@ def shipment_details(
     as_of: dt.datetime | str = DEFAULT_AS_OF,
     cfg: FulfillmentConfig = FulfillmentConfig(),
 ) -> DataFrame:
-    """Shipped lines of orders dated after ``as_of - days``, once per completed or shipped
-    purchase order of the order, with business days from purchase order to shipment."""
-    start = parse_as_of(as_of) - dt.timedelta(days=cfg.days)
-    lines = order_items.filter(F.col("sale_date") > ts_literal(start)).select(
-        "ordr_id", "ordr_item_id", "variant_id", "fulfillment_vendor_id"
-    )
+    """Shipped lines of orders dated after ``as_of - days`` (all orders when ``days`` is None), once
+    per completed or shipped purchase order of the order, with business days from purchase order to
+    shipment."""
+    lines = order_items
+    if cfg.days is not None:
+        start = parse_as_of(as_of) - dt.timedelta(days=cfg.days)
+        lines = lines.filter(F.col("sale_date") > ts_literal(start))
+    lines = lines.select("ordr_id", "ordr_item_id", "variant_id", "fulfillment_vendor_id")
     shipments = shipment_items.select("ordr_id", "ordr_item_id", "shipment_date")
     purchase_orders = (
         purchase_order_items.filter(F.col("purchase_ordr_status_id").isin(*cfg.purchase_order_statuses))
@@ -103,6 +105,38 @@ def fulfillment_source_metrics(details: DataFrame, cfg: FulfillmentConfig = Fulf
     )
 
 
+def fulfillment_time_trend(details: DataFrame, cfg: FulfillmentConfig = FulfillmentConfig()) -> DataFrame:
+    """Weekly trend of business days from purchase order to shipment, per fulfilment source.
+
+    Rows of ``details`` with known business days are grouped by the Monday of their shipment date.
+    Sources follow fulfillment_source_metrics: a row counts for every source it matches (OEM and
+    3PL when the product's vendor is the warehouse itself) and rows with a NULL vendor for none.
+    Each row is expanded to its sources inside the scan stage and the (week, source) aggregate is
+    combined map-side, so a busy week or a hot variant is never one task's whole input.
+    """
+    fv = F.col("fulfillment_vendor_id")
+    pv = F.col("product_vendor_id")
+    tpl_id = F.lit(cfg.third_party_id)
+    matched = F.array(
+        F.when(fv == pv, F.lit("OEM")),
+        F.when((fv != pv) & (fv != tpl_id), F.lit("WD")),
+        F.when(fv == tpl_id, F.lit("3PL")),
+    )
+    days = F.col("business_days_to_ship")
+    rows = details.where(days.isNotNull()).select(
+        week_start("shipment_date").alias("week_start"),
+        F.explode(F.filter(matched, lambda source: source.isNotNull())).alias("source"),
+        days,
+    )
+    return rows.groupBy("week_start", "source").agg(
+        F.count(F.lit(1)).alias("shipped_lines"),
+        F.avg(days).alias("avg_business_days"),
+        truncated_avg(days).alias("truncated_avg_business_days"),
+        F.min(days).alias("min_business_days"),
+        F.max(days).alias("max_business_days"),
+    )
+
+
 def fulfillment_report(metrics: DataFrame) -> DataFrame:
     """The weekly hand-off: metrics without the brand, deduplicated, ordered by variant."""
     return metrics.drop("brand_id").distinct().orderBy("variant_id")
@@ -147,3 +181,10 @@ def run_fulfillment_report(
         stamp = parse_as_of(as_of).date().isoformat()
         write_report(report, output, run_key={"as_of": stamp}, sort_within=["variant_id"])
     return report
+
+
+def run_fulfillment_time_trend(
+    spark: SparkSession, root: str | None, as_of=DEFAULT_AS_OF, cfg: FulfillmentConfig = FulfillmentConfig(days=None)
+) -> DataFrame:
+    """The weekly fulfilment-time trend over every order (no trailing window by default)."""
+    return fulfillment_time_trend(_details_from(spark, root, as_of, cfg), cfg)
