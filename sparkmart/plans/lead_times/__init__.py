@@ -3,12 +3,14 @@
 from sparkmart.plans.lead_times.jobs import (
     LeadTimeConfig,
     apply_lead_time_updates,
+    lead_time_update_volume,
     lead_time_change_review,
     lead_time_report,
     made_to_order_lead_times,
     order_ship_history,
     recommend_lead_times,
     run_apply_lead_time_updates,
+    run_lead_time_update_volume,
     run_lead_time_change_review,
     run_lead_time_report,
     run_made_to_order_lead_times,
@@ -25,12 +27,14 @@ from sparkmart.plans.lead_times.jobs import (
 __all__ = [
     "LeadTimeConfig",
     "apply_lead_time_updates",
+    "lead_time_update_volume",
     "lead_time_change_review",
     "lead_time_report",
     "made_to_order_lead_times",
     "order_ship_history",
     "recommend_lead_times",
     "run_apply_lead_time_updates",
+    "run_lead_time_update_volume",
     "run_lead_time_change_review",
     "run_lead_time_report",
     "run_made_to_order_lead_times",

@@ -379,6 +379,21 @@ def apply_lead_time_updates(
     return joined.select(*cols, changed.alias("updated"))
 
 
+def lead_time_update_volume(applied: DataFrame) -> DataFrame:
+    """How much one run of the update changes: supplier setting rows and variants in total and
+    changed, from the output of ``apply_lead_time_updates``. The changed variants are the manual
+    updates the automation replaces. One row; the distinct counts are pre-grouped by variant on
+    the executors, so only one small state per task reaches the final merge.
+    """
+    updated = F.col("updated")
+    return applied.agg(
+        F.count(F.lit(1)).alias("setting_rows"),
+        F.count_if(updated).alias("changed_setting_rows"),
+        F.count_distinct("item_id").alias("variants"),
+        F.count_distinct(F.when(updated, F.col("item_id"))).alias("changed_variants"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a table root.
 
@@ -462,3 +477,7 @@ def run_lead_time_change_review(spark: SparkSession, root, as_of=DEFAULT_AS_OF,
 def run_apply_lead_time_updates(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig()) -> DataFrame:
     t, rec, tpl, stale, mto = _branches(spark, root, as_of, cfg)
     return apply_lead_time_updates(t["item_supplier"], rec, tpl, stale, mto, as_of)
+
+
+def run_lead_time_update_volume(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig()) -> DataFrame:
+    return lead_time_update_volume(run_apply_lead_time_updates(spark, root, as_of, cfg))

@@ -163,3 +163,25 @@ def test_command_line_writes_the_report(spark, sf0001, scratch):
     cli.main(["fulfillment-report", "--tables", sf0001, "--out", out, "--as-of", "2024-07-01"])
     written = spark.read.parquet(out)
     assert written.count() > 0 and "variant_id" in written.columns
+
+
+def test_update_volume_counts_rows_and_variants(spark):
+    applied = spark.createDataFrame(
+        [(1, 10, True), (1, 11, False), (2, 10, False), (3, 12, True), (3, 12, True), (None, 13, True)],
+        "item_id long, supplier_id long, updated boolean",
+    )
+    r = lt.lead_time_update_volume(applied).first()
+    assert (r.setting_rows, r.changed_setting_rows, r.variants, r.changed_variants) == (6, 4, 3, 2)
+
+
+def test_update_volume_matches_applied_rows_on_tables(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        rows = lt.run_apply_lead_time_updates(spark, root).select("item_id", "updated").collect()
+        got = lt.run_lead_time_update_volume(spark, root).first()
+        want = (
+            len(rows),
+            sum(1 for r in rows if r.updated),
+            len({r.item_id for r in rows if r.item_id is not None}),
+            len({r.item_id for r in rows if r.updated and r.item_id is not None}),
+        )
+        assert (got.setting_rows, got.changed_setting_rows, got.variants, got.changed_variants) == want
