@@ -34,3 +34,26 @@ def test_sales_date_and_channel_filters_reach_the_scan(spark, sf001):
 def test_no_python_udf(spark, sf001, pkg, name):
     plan = _plan(getattr(importlib.import_module(pkg), f"run_{name}")(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _expand_projection_counts(df) -> list[int]:
+    """Number of copies each expand step makes of a row, read from the physical plan tree."""
+    node = df._jdf.queryExecution().executedPlan()
+    if node.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        node = node.inputPlan()
+    counts, todo = [], [node]
+    while todo:
+        n = todo.pop()
+        if n.getClass().getSimpleName() == "ExpandExec":
+            counts.append(n.projections().size())
+        children = n.children()
+        todo.extend(children.apply(i) for i in range(children.size()))
+    return counts
+
+
+def test_sales_actuals_copy_lines_at_most_twice(spark, sf001):
+    """Distinct counts are kept apart from the sums and the customer counts are two plain
+    aggregations, so the only expand step is the one over order ids and external order ids."""
+    from sparkmart.plans import sales
+
+    assert _expand_projection_counts(sales.run_sales_actuals(spark, sf001)) == [2]
