@@ -11,6 +11,7 @@ from sparkmart.llm.language_id import identify_language, train_language_model
 from sparkmart.llm.licenses import scan_licenses
 from sparkmart.llm.line_dedup import drop_repeated_lines
 from sparkmart.llm.mixing import mix_sources
+from sparkmart.llm.near_dedup import near_groups
 from sparkmart.llm.suffix_tree_lm import score_texts
 from sparkmart.sources.tables import scan_table
 
@@ -71,3 +72,8 @@ def run_language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = scan_table(spark, root, "documents")
     scores = score_texts(docs, docs.where(~held_out_of("doc_id", 5)))
     return scores.select(F.col("id").alias("doc_id"), held_out_of("id", 5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_near_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of nearly equal documents, of which the smallest doc_id stays."""
+    return near_groups(scan_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
