@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.blocks import LOWER, SPACE, RangeHash, mix, random_words, text_blocks
+from sparkmart.llm.blocks import LOWER, SPACE, RangeHash, flat_lists, mix, random_words, text_blocks
 from sparkmart.llm.staging import staged
 
 KEY = ["high", "low"]
@@ -107,17 +107,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def _without_lines(shortest: int):
-    def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lengths = np.array([len(x) if x is not None else 0 for x in column.to_pylist()], dtype=np.int64)
-        return np.repeat(np.arange(len(column)), lengths), column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt = [np.uint64(x) for x in random_words(2, 9)]
         for batch, data, offsets in text_blocks(batches):
             lines = Lines(data, offsets, shortest)
-            owner, high = flat(batch.column("high"))
+            (owner, high), low = flat_lists(batch.column("high")), flat_lists(batch.column("low"))[1]
             sign = lambda o, h, low: mix(h ^ mix(low + salt[0]) ^ mix(o.astype(np.uint64) + salt[1]))
-            gone = lines.long & np.isin(sign(lines.owner, lines.high.view(np.uint64), lines.low.view(np.uint64)), sign(owner, high, flat(batch.column("low"))[1]))
+            gone = lines.long & np.isin(sign(lines.owner, lines.high.view(np.uint64), lines.low.view(np.uint64)), sign(owner, high.view(np.uint64), low.view(np.uint64)))
             n_dropped = np.bincount(lines.owner[gone], minlength=len(batch))
             last = np.cumsum(lines.counts)
             texts = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.llm.byte_repeats import remove_repeated_bytes
 from sparkmart.llm.decontamination import find_passages
 from sparkmart.llm.exact_dedup import exact_groups
 from sparkmart.llm.language_id import identify_language, train_language_model
@@ -12,6 +13,7 @@ from sparkmart.llm.licenses import scan_licenses
 from sparkmart.llm.line_dedup import drop_repeated_lines
 from sparkmart.llm.mixing import mix_sources
 from sparkmart.llm.near_dedup import near_groups
+from sparkmart.llm.phrase_repeats import remove_repeated_phrases
 from sparkmart.llm.suffix_tree_lm import score_texts
 from sparkmart.sources.tables import scan_table
 
@@ -77,3 +79,17 @@ def run_language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def run_near_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Groups of nearly equal documents, of which the smallest doc_id stays."""
     return near_groups(scan_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def run_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without strings of 100 bytes that start earlier in the corpus."""
+    return remove_repeated_bytes(scan_table(spark, root, "documents")).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def run_repeated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without passages of 20 words that start earlier in the corpus."""
+    return remove_repeated_phrases(scan_table(spark, root, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
