@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from sparkmart.llm.staging import staged
+from sparkmart.llm.staging import free_name, staged
 
 
 def misra_gries(counts: Counter, counters: int) -> Counter:
@@ -65,7 +65,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """docs with one row for each distinct text, all columns unchanged."""
+    row = free_name(docs, "row")
     digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
-    kept = exact_groups(docs, id_col, text_col).where("kept").select(F.concat_ws("|", F.lower(F.hex("digest")), F.col("id").cast("string")).alias("_row"))
-    rows = docs.withColumn("_row", F.concat_ws("|", digest, F.col(id_col).cast("string")))
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    kept = exact_groups(docs, id_col, text_col).where("kept").select(F.concat_ws("|", F.lower(F.hex("digest")), F.col("id").cast("string")).alias(row))
+    rows = docs.withColumn(row, F.concat_ws("|", digest, F.col(id_col).cast("string")))
+    return rows.join(kept, row, "left_semi").dropDuplicates([row]).drop(row)

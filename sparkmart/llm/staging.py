@@ -15,6 +15,13 @@ def staged(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name like `name` that df does not use."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
 def with_place(df: DataFrame, order: Column, name: str) -> DataFrame:
     """Add each row's place (0, 1, ...) in a global order, without sorting all rows in one task.
 
