@@ -8,13 +8,12 @@ single text. Null texts count as empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 _WORD = (1 << 64) - 1
 
 #: Bytes of white space: blank, tab, line feed, vertical tab, form feed, carriage return.
@@ -41,16 +40,17 @@ def random_words(n: int, seed: int) -> np.ndarray:
     return mix((np.arange(1, n + 1, dtype=np.uint64) + np.uint64(seed << 32)) * np.uint64(0x9E3779B97F4A7C15))
 
 
-@lru_cache(maxsize=16)
-def _powers(base: int, size: int) -> np.ndarray:
-    steps = np.full(size, base & _WORD, dtype=np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps, dtype=np.uint64)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 to base**(n-1) modulo 2**64."""
-    return _powers(base, 1 << max(16, (n - 1).bit_length()))[:n]
+    """base**0 to base**(n-1) modulo 2**64; the longest list so far of each base is kept."""
+    known = _POWERS.get(base)
+    if known is None or len(known) < n:
+        steps = np.full(n + n // 8 + 1, base & _WORD, dtype=np.uint64)
+        steps[0] = 1
+        known = _POWERS[base] = np.cumprod(steps, dtype=np.uint64)
+    return known[:n]
 
 
 class RangeHash:
