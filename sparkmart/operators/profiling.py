@@ -64,7 +64,8 @@ def describe_numeric(df: DataFrame, table_name: str, cols: Sequence[str]) -> Dat
     """count, mean, sample deviation, min, interpolated quartiles and max of each column.
 
     Quartiles are exact (linear interpolation between order statistics at q * (n - 1)) and are
-    computed by ``exact_quantiles``, which never gathers a column's values into one group.
+    computed by ``exact_quantiles``, which never gathers a column's values into one group. A column
+    without values has count 0 and NULL statistics.
     """
     long = _long_values(df, cols)
     stats = long.groupBy("column_name").agg(
@@ -75,10 +76,11 @@ def describe_numeric(df: DataFrame, table_name: str, cols: Sequence[str]) -> Dat
         F.max("value").alias("max"),
     )
     quartiles = exact_quantiles(long, "column_name", "value", (0.25, 0.5, 0.75))
-    return stats.join(quartiles, "column_name", "left").select(
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    return names.join(stats, "column_name", "left").join(quartiles, "column_name", "left").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
-        "count",
+        F.coalesce("count", F.lit(0)).alias("count"),
         "mean",
         "std",
         "min",
@@ -222,7 +224,11 @@ def histogram(df: DataFrame, table_name: str, cols: Sequence[str], bins: int = 1
     ranges = long.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     ranges = ranges.withColumn("w", width)
-    idx = F.least(F.floor((F.col("value") - F.col("lo")) / F.col("w")) + F.lit(1), F.lit(bins))
+    near = F.floor((F.col("value") - F.col("lo")) / F.col("w")) + F.lit(1)
+    # The division may round to the bin beside the right one; the emitted edges decide.
+    above = (F.col("value") >= F.col("lo") + near * F.col("w")).cast("int")
+    below = (F.col("value") < F.col("lo") + (near - F.lit(1)) * F.col("w")).cast("int")
+    idx = F.least(near + above - below, F.lit(bins))
     binned = long.join(F.broadcast(ranges), "column_name").select(
         "column_name", F.when(F.col("w") > 0, idx).otherwise(F.lit(1)).cast("int").alias("bin")
     )

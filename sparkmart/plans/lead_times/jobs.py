@@ -18,7 +18,7 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions import (
@@ -334,16 +334,16 @@ def apply_lead_time_updates(
     item_suppliers: DataFrame,
     recommended: DataFrame,
     third_party: DataFrame,
-    stale: DataFrame,
     made_to_order: DataFrame,
     as_of=DEFAULT_AS_OF,
+    third_party_id: int = LeadTimeConfig.third_party_id,
 ) -> DataFrame:
     """Merge the recommendations into the supplier settings (the update the report feeds).
 
-    Where branches disagree for a variant, the most specific one wins: third-party stock, then
-    made-to-order, then history; stale rows carry the current values and change nothing. Every
-    supplier row of a recommended variant gets the new minimums; rows that change get
-    ``modified_date = as_of``. All settings rows are returned, changed or not, with a flag.
+    The third-party warehouse's own row of a variant gets the setting for its stock. Every other
+    supplier row gets the made-to-order minimums, or else those from history. A minimum never goes above
+    the row's maximum. Rows that change get ``modified_date = as_of``. All settings rows are returned,
+    changed or not, with a flag.
     """
     ranked = (
         third_party.withColumn("_rank", F.lit(1))
@@ -351,18 +351,25 @@ def apply_lead_time_updates(
         .unionByName(
             _lead_time_rows(recommended, "variant_id", "New_IS_Min", "New_OOS_Min").withColumn("_rank", F.lit(3))
         )
-        .unionByName(stale.withColumn("_rank", F.lit(4)))
         .select("variantId", "newIsMin", clamp_min("NewOssMin", 0).cast("int").alias("NewOssMin"), "_rank")
     )
-    # One pick per variant: lowest rank, then the smallest values, so reruns agree.
+    # One pick per variant for the warehouse and one for the rest: lowest rank, then the smallest
+    # values, so reruns agree.
+    values, order = F.struct("newIsMin", "NewOssMin"), F.struct("_rank", "newIsMin", "NewOssMin")
     chosen = ranked.groupBy("variantId").agg(
-        F.min_by(F.struct("newIsMin", "NewOssMin"), F.struct("_rank", "newIsMin", "NewOssMin")).alias("_pick")
+        F.min_by(values, order).alias("_at_warehouse"),
+        F.min_by(values, F.when(F.col("_rank") > 1, order)).alias("_elsewhere"),
     )
     joined = item_suppliers.join(
         chosen.withColumnRenamed("variantId", "item_id"), "item_id", "left"
     )
-    new_is = F.coalesce(F.col("_pick.newIsMin"), F.col("in_stock_min_days_until_shipment"))
-    new_oos = F.coalesce(F.col("_pick.NewOssMin"), F.col("out_of_stock_min_days_until_shipment"))
+    pick = F.when(F.col("supplier_id") == third_party_id, F.col("_at_warehouse")).otherwise(F.col("_elsewhere"))
+
+    def merged(new: str, stock: str) -> Column:
+        capped = F.when(pick[new].isNotNull(), F.least(pick[new], F.col(f"{stock}_max_days_until_shipment")))
+        return F.coalesce(capped, F.col(f"{stock}_min_days_until_shipment"))
+
+    new_is, new_oos = merged("newIsMin", "in_stock"), merged("NewOssMin", "out_of_stock")
     changed = ~new_is.eqNullSafe(F.col("in_stock_min_days_until_shipment")) | ~new_oos.eqNullSafe(
         F.col("out_of_stock_min_days_until_shipment")
     )
@@ -476,7 +483,7 @@ def run_lead_time_change_review(spark: SparkSession, root, as_of=DEFAULT_AS_OF,
 
 def run_apply_lead_time_updates(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig()) -> DataFrame:
     t, rec, tpl, stale, mto = _branches(spark, root, as_of, cfg)
-    return apply_lead_time_updates(t["item_supplier"], rec, tpl, stale, mto, as_of)
+    return apply_lead_time_updates(t["item_supplier"], rec, tpl, mto, as_of, cfg.third_party_id)
 
 
 def run_lead_time_update_volume(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig()) -> DataFrame:

@@ -32,7 +32,7 @@ WITH long0 AS (
   UNION ALL
   SELECT 'housing_blocks' AS table_name, 'median_house_value' AS column_name, CAST(median_house_value AS DOUBLE) AS v FROM housing_blocks
 ),
-long AS (SELECT * FROM long0 WHERE v IS NOT NULL AND NOT isnan(v))
+long AS (SELECT table_name, column_name, CASE WHEN isnan(v) THEN NULL ELSE v END AS v FROM long0)
 SELECT table_name, column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
        quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
 FROM long

@@ -37,11 +37,16 @@ ranges AS (
   SELECT table_name, column_name, min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 100 AS w
   FROM long GROUP BY table_name, column_name
 ),
-binned AS (
-  SELECT l.table_name, l.column_name,
-         CASE WHEN r.w > 0 THEN least(CAST(floor((l.v - r.lo) / r.w) AS BIGINT) + 1, 100) ELSE 1 END AS bin
+near AS (
+  SELECT l.table_name, l.column_name, l.v, r.lo, r.w,
+         CASE WHEN r.w > 0 THEN CAST(floor((l.v - r.lo) / r.w) AS BIGINT) + 1 ELSE 1 END AS k
   FROM long l JOIN ranges r USING (table_name, column_name)
 ),
+binned AS (
+  SELECT table_name, column_name,
+         CASE WHEN w > 0 THEN least(k + CAST(v >= lo + k * w AS INT) - CAST(v < lo + (k - 1) * w AS INT), 100) ELSE 1 END AS bin
+  FROM near
+),
 counts AS (SELECT table_name, column_name, bin, count(*) AS n FROM binned GROUP BY ALL),
 grid AS (
   SELECT r.table_name, r.column_name, r.lo, r.w, b.bin

@@ -814,7 +814,7 @@ def marketing_roi_by_asin(
 ) -> DataFrame:
     """Return on marketing spend per ASIN and week: expected net revenue of the ASIN's sales in
     the report channels over the ad cost attributed to it (child ASIN). An ASIN-week with sales
-    but no spend, or spend but no sales, is kept with a NULL or zero ratio."""
+    but no spend has a NULL ratio; one with spend but no sales returned nothing, a ratio of 0."""
     kept = sales.where(
         F.col("order_referrer_grouping").isin(*cfg.rules.sales_channels)
         & (F.col("order_purchased_on") >= date_literal(cfg.start_date))
@@ -830,38 +830,50 @@ def marketing_roi_by_asin(
         .groupBy(F.col("child_asin").alias("product_asin"), week_label("date").alias("week_ISO"))
         .agg(F.sum("spend").cast("decimal(38,2)").alias("marketing_cost"))
     )
-    both = revenue.join(spend, ["product_asin", "week_ISO"], "full")
+    both = (
+        revenue.withColumn("marketing_cost", F.lit(None).cast("decimal(38,2)"))
+        .unionByName(spend.withColumn("net_revenue", F.lit(None).cast("decimal(38,6)")))
+        .groupBy("product_asin", "week_ISO")
+        .agg(F.max("net_revenue").alias("net_revenue"), F.max("marketing_cost").alias("marketing_cost"))
+    )
     return both.select(
         "product_asin",
         "week_ISO",
         "net_revenue",
         "marketing_cost",
-        safe_divide(F.col("net_revenue"), F.col("marketing_cost")).cast("double").alias("roas"),
+        safe_divide(F.coalesce("net_revenue", F.lit(0)), F.col("marketing_cost")).cast("double").alias("roas"),
     )
 
 
 def restock_alerts(
-    sales: DataFrame, products: DataFrame, inventory: DataFrame, threshold: float = 5000.0
+    sales: DataFrame, products: DataFrame, inventory: DataFrame, as_of=DEFAULT_AS_OF, threshold: float = 4.0, weeks: int = 8
 ) -> DataFrame:
-    """Product masters whose latest weekly stock cover is below ``threshold``.
+    """Product masters that sell and whose stock lasts less than ``threshold`` weeks.
 
-    Cover is the report's ``weeks_of_inventory`` (100 x mean same-day stock / expected units of
-    the week, so 5000 means fifty weeks of the week's sales); the latest week with a known cover
-    decides for each master.
+    Stock is the latest known one before ``as_of`` (of two snapshots of that day, the smaller);
+    ``weekly_units`` are the mean expected units sold in the ``weeks`` before it. A sold-out master has
+    0 weeks left; one without sales in that time is not listed.
     """
-    cover = inventory_cover(sales, products, inventory).where(F.col("weeks_of_inventory").isNotNull())
-    latest = cover.groupBy("master_id").agg(
-        F.max_by(
-            F.struct("week_ISO", "avg_available_qty", "items_sold", "weeks_of_inventory"), F.col("week_ISO")
-        ).alias("w")
+    today = date_literal(parse_as_of(as_of))
+    stock = (
+        inventory.where((F.col("inventory_date") < today) & F.col("daily_total_quantity").isNotNull())
+        .groupBy("master_id")
+        .agg(F.max_by(F.struct("inventory_date", "daily_total_quantity"), F.struct("inventory_date", -F.col("daily_total_quantity"))).alias("s"))
+    )
+    recent = sales.where((F.col("order_purchased_on") < today) & (F.col("order_purchased_on") >= F.date_sub(today, 7 * weeks)))
+    sold = recent.groupBy("item_variation_id").agg(F.sum(F.col("item_quantity_4er") * _p()).alias("units"))
+    weekly = (
+        sold.join(products.select("item_variation_id", "master_id"), "item_variation_id")
+        .groupBy("master_id")
+        .agg((F.sum("units") / F.lit(weeks)).cast("double").alias("weekly_units"))
+        .where(F.col("weekly_units") > 0)
+    )
+    left = F.greatest(F.col("s.daily_total_quantity"), F.lit(0)) / F.col("weekly_units")
+    return (
+        stock.join(weekly, "master_id")
+        .select("master_id", F.col("s.inventory_date").alias("stock_date"), F.col("s.daily_total_quantity").alias("stock"), "weekly_units", left.alias("weeks_left"))
+        .where(F.col("weeks_left") < F.lit(threshold))
     )
-    return latest.select(
-        "master_id",
-        F.col("w.week_ISO").alias("week_ISO"),
-        F.col("w.avg_available_qty").alias("avg_available_qty"),
-        F.col("w.items_sold").alias("items_sold"),
-        F.col("w.weeks_of_inventory").alias("weeks_of_inventory"),
-    ).where(F.col("weeks_of_inventory") < F.lit(threshold))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -986,10 +998,11 @@ def run_marketing_roi_by_asin(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cf
     )
 
 
-def run_restock_alerts(spark: SparkSession, root, threshold: float = 5000.0) -> DataFrame:
+def run_restock_alerts(spark: SparkSession, root, as_of=DEFAULT_AS_OF, threshold: float = 4.0) -> DataFrame:
     return restock_alerts(
         _t(spark, root, "dm_fact_sales_b2c"),
         _t(spark, root, "dim_products"),
         _t(spark, root, "fact_inventory_history"),
+        as_of,
         threshold,
     )

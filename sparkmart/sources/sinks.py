@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_report(
@@ -18,21 +17,18 @@ def write_report(
 ) -> str:
     """Write a report so that a rerun for the same run key replaces only its own output.
 
-    ``run_key`` (for example ``{"as_of": "2024-07-01"}``) is added as partition columns and the
-    write uses dynamic partition overwrite: rerunning a week replaces that week's folder and
-    leaves the other weeks alone. Without a run key the whole path is replaced.
+    Each ``run_key`` entry (for example ``{"as_of": "2024-07-01"}``) names a folder level, read back
+    as a column. Rerunning a week replaces all of that week's folder, even with no rows, and leaves
+    the other weeks alone. Without a run key the whole path is replaced.
     """
     out = df
-    parts = list(partition_by or [])
-    for key, value in (run_key or {}).items():
-        out = out.withColumn(key, F.lit(str(value)))
-        parts.insert(0, key)
+    folder = "/".join([path.rstrip("/"), *(f"{key}={value}" for key, value in (run_key or {}).items())])
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("overwrite").format(fmt)
-    if parts:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.option("header", True)
-    writer.save(path)
+    writer.save(folder)
     return path

@@ -123,7 +123,6 @@ def test_apply_updates_prefers_specific_branch_and_flags_changes(spark):
         suppliers,
         empty_reco,
         lt.third_party_stock_lead_times(suppliers),
-        lt.stale_lead_times(suppliers, "2024-07-01"),
         empty,
         "2024-07-01",
     )
@@ -134,6 +133,20 @@ def test_apply_updates_prefers_specific_branch_and_flags_changes(spark):
     assert out.count() == suppliers.count()
 
 
+def test_apply_updates_with_two_suppliers_per_variant(spark):
+    suppliers = spark.createDataFrame(
+        [(21, 2356, 1, OLD, "STD", 3, 9, 9, 12, 4), (21, 5, 2, OLD, "STD", 2, 4, 6, 8, 0), (22, 5, 1, OLD, "STD", 2, 4, 6, 8, 0)],
+        SUPPLIER_SCHEMA,
+    )
+    history = spark.createDataFrame([(22, 7, 7)], "variant_id long, New_IS_Min int, New_OOS_Min int")
+    empty = spark.createDataFrame([], "variantId long, newIsMin int, NewOssMin int")
+    out = lt.apply_lead_time_updates(suppliers, history, lt.third_party_stock_lead_times(suppliers), empty, "2024-07-01")
+    mins = ("in_stock_min_days_until_shipment", "out_of_stock_min_days_until_shipment", "updated")
+    assert {(r.item_id, r.supplier_id): tuple(r[m] for m in mins) for r in out.collect()} == {
+        (21, 2356): (0, 1, True), (21, 5): (2, 6, False), (22, 5): (4, 7, True)
+    }
+
+
 def test_change_review_lists_large_moves(spark):
     suppliers = spark.createDataFrame([(41, 5, 1, OLD, "STD", 3, 9, 9, 12, 0)], SUPPLIER_SCHEMA)
     report = spark.createDataFrame([(41, 50, 60), (41, 5, 20)], "variantId long, newIsMin int, NewOssMin int")
