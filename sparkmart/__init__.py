@@ -8,7 +8,6 @@ The package is organised by layer:
   profiling, feature preparation, model fitting and scoring).
 * ``plans``     - the end-to-end jobs: fulfillment, lead times, sales reporting, dashboard
   extract, shop revenue models and house price models.
-* ``streaming`` - notes on incremental reruns; every job here is a bounded batch.
 
 Every job takes a ``SparkSession`` and a table root (a folder of Parquet tables, or ``None`` for
 catalog tables) and returns a lazy DataFrame, so Catalyst sees the whole plan.
