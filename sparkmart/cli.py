@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import argparse
 
-from sparkmart.plans import DEFAULT_AS_OF, fulfillment, house_prices, lead_times, sales, shop_revenue
+from sparkmart.plans import fulfillment, house_prices, lead_times, sales, shop_revenue
 from sparkmart.session import build_session
 
 
@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     )
     parser.add_argument("--tables", required=True, help="folder of <name>.parquet tables")
     parser.add_argument("--out", required=True, help="output folder")
-    parser.add_argument("--as-of", default=DEFAULT_AS_OF, help="run date (reports cover the days before it)")
+    parser.add_argument("--as-of", default=None, help="run date (reports cover the days before it); today in UTC if left out")
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     args = parser.parse_args(argv)

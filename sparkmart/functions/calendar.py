@@ -85,9 +85,9 @@ def date_literal(value: dt.date | dt.datetime | str) -> Column:
 
 
 def parse_as_of(value: dt.datetime | dt.date | str | None) -> dt.datetime:
-    """Run date as a datetime; ``None`` means now (the reports' 'today')."""
+    """Run date as a datetime; ``None`` means the start of today in UTC."""
     if value is None:
-        return dt.datetime.now().replace(microsecond=0)
+        value = dt.datetime.now(dt.timezone.utc).date()
     if isinstance(value, dt.datetime):
         return value
     if isinstance(value, dt.date):

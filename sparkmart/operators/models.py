@@ -135,17 +135,16 @@ def sensitivity_sweep(
     )
 
 
-def persist_for_training(df: DataFrame) -> DataFrame:
-    """Training rows are read once per tree level; keep them (memory, spilling to disk).
+def persist_for_training(df: DataFrame, row_id: str, partitions: int = 32) -> DataFrame:
+    """Training rows, laid out by a hash of their id and kept (in memory, spilling to disk), since every
+    tree level reads them.
 
-    Every tree level and boosting round runs one task per partition, so rows that arrive in fewer
-    partitions than the session's default parallelism (a small table in one file) are spread
-    round-robin first; inputs with more partitions keep their scan partitioning (no shuffle).
+    Bagging draws its samples partition by partition. With a fixed number of partitions and a fixed order
+    in each, the same rows and seed give the same trees whatever files or machines they come from. Raise
+    ``partitions`` with the number of rows.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    order = [row_id, *(c for c in df.columns if c != row_id)]
+    return df.repartition(partitions, row_id).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_many(

@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmart.session import shared_dir
-
 _FLOAT_TYPES = (T.DoubleType, T.FloatType)
 
 
@@ -91,33 +89,27 @@ def describe_numeric(df: DataFrame, table_name: str, cols: Sequence[str]) -> Dat
     )
 
 
-def exact_quantiles(
-    long: DataFrame, key: str, value: str, probs: Sequence[float], max_values_per_task: int = 1_000_000
-) -> DataFrame:
+def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float], ranges: int = 64) -> DataFrame:
     """Exact quantiles of ``value`` per ``key`` as columns q0, q1, ... (one per entry of ``probs``).
 
     A quantile q sits at position h = q * (n - 1) of the sorted non-NULL values and is
     interpolated linearly between the values at floor(h) and ceil(h).
 
-    Spark's exact ``percentile`` aggregate keeps one entry per distinct value of a key in a single
-    buffer. It is used only when a sketch (``approx_count_distinct``, with a margin for its error)
-    shows that no key has more than ``max_values_per_task`` distinct values.
-
-    Otherwise the values are never gathered per key. Distinct (key, value) pairs are counted
-    (map-side combined, so a value repeated on a third of the rows is one row), range-partitioned
-    by (key, value) and checkpointed, which fixes each pair's partition. The running count of each
-    partition is a small table that tells which partitions hold the wanted positions; only those
-    partitions are sorted, each in its own task.
+    The values of a key are never gathered. Distinct (key, value) pairs are counted (map-side
+    combined, so a value repeated on a third of the rows is one row) and fall into ``ranges`` value
+    ranges. The running count over the ranges tells which of them hold the wanted positions; only
+    those are sorted, each in its own task. The ranges' borders are fixed numbers, at most ``ranges``
+    per key, read once; where they lie affects how even the ranges are, not the result. Keys are
+    meant to be few, such as column names.
     """
     present = long.where(F.col(value).isNotNull())
-    widest = present.groupBy(key).agg(F.approx_count_distinct(value, 0.02).alias("_d")).agg(F.max("_d")).first()[0]
-    if (widest or 0) * 1.2 <= max_values_per_task:
-        at = F.percentile(value, F.array(*[F.lit(float(q)) for q in probs]))
-        return present.groupBy(key).agg(at.alias("_q")).select(key, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-
-    shared_dir(long.sparkSession)
-    counted = present.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counted.repartitionByRange(key, value).withColumn("_part", F.spark_partition_id()).checkpoint()
+    at = [i / ranges for i in range(1, ranges)]
+    borders = {r[0]: sorted(set(r[1])) for r in present.groupBy(key).agg(F.percentile_approx(value, at, 10 * ranges)).collect()}
+    part = F.lit(0)
+    for name, cuts in borders.items():
+        passed = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(value)))
+        part = F.when(F.col(key) == F.lit(name), passed).otherwise(part)
+    ranged = present.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_part", part)
 
     sizes = ranged.groupBy(key, "_part").agg(F.sum("_n").alias("_size"))
     parts = sizes.select(

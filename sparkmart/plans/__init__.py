@@ -5,10 +5,6 @@ from __future__ import annotations
 
 from importlib import resources
 
-# Run date used when a job is started without one: the first day after the loaded order and
-# sales period (January to June 2024). Scheduled runs pass their own as_of.
-DEFAULT_AS_OF = "2024-07-01"
-
 
 def reference_sql(package: str, name: str) -> str:
     """Text of ``<name>.sql`` stored beside the code of ``package`` (e.g. 'sparkmart.plans.sales')."""

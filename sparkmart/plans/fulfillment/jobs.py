@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions import business_days, parse_as_of, truncated_avg, ts_literal, week_start
 from sparkmart.operators.relational import count_distinct_composite
-from sparkmart.plans import DEFAULT_AS_OF
 from sparkmart.sources import load_tables, write_report
 
 
@@ -45,7 +44,7 @@ def shipment_details(
     shipment_items: DataFrame,
     purchase_order_items: DataFrame,
     variants: DataFrame,
-    as_of: dt.datetime | str = DEFAULT_AS_OF,
+    as_of: dt.datetime | str | None = None,
     cfg: FulfillmentConfig = FulfillmentConfig(),
 ) -> DataFrame:
     """Shipped lines of orders dated after ``as_of - days`` (all orders when ``days`` is None), once
@@ -157,13 +156,13 @@ def run_shipment_business_days(spark: SparkSession, root: str | None) -> DataFra
 
 
 def run_shipment_details(
-    spark: SparkSession, root: str | None, as_of=DEFAULT_AS_OF, cfg: FulfillmentConfig = FulfillmentConfig()
+    spark: SparkSession, root: str | None, as_of=None, cfg: FulfillmentConfig = FulfillmentConfig()
 ) -> DataFrame:
     return _details_from(spark, root, as_of, cfg)
 
 
 def run_fulfillment_source_metrics(
-    spark: SparkSession, root: str | None, as_of=DEFAULT_AS_OF, cfg: FulfillmentConfig = FulfillmentConfig()
+    spark: SparkSession, root: str | None, as_of=None, cfg: FulfillmentConfig = FulfillmentConfig()
 ) -> DataFrame:
     return fulfillment_source_metrics(_details_from(spark, root, as_of, cfg), cfg)
 
@@ -171,7 +170,7 @@ def run_fulfillment_source_metrics(
 def run_fulfillment_report(
     spark: SparkSession,
     root: str | None,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     cfg: FulfillmentConfig = FulfillmentConfig(),
     output: str | None = None,
 ) -> DataFrame:
@@ -184,7 +183,7 @@ def run_fulfillment_report(
 
 
 def run_fulfillment_time_trend(
-    spark: SparkSession, root: str | None, as_of=DEFAULT_AS_OF, cfg: FulfillmentConfig = FulfillmentConfig(days=None)
+    spark: SparkSession, root: str | None, as_of=None, cfg: FulfillmentConfig = FulfillmentConfig(days=None)
 ) -> DataFrame:
     """The weekly fulfilment-time trend over every order (no trailing window by default)."""
     return fulfillment_time_trend(_details_from(spark, root, as_of, cfg), cfg)

@@ -30,20 +30,21 @@ class HouseModelConfig:
     test_fraction: float = ds.HOUSING_TEST_FRACTION
     trees: int = 100
     tree_depth: int = 8
+    partitions: int = 32  # of the training rows
 
 
-def model_rows(spark: SparkSession, root) -> tuple[DataFrame, list[str]]:
+def model_rows(spark: SparkSession, root, cfg: HouseModelConfig = HouseModelConfig()) -> tuple[DataFrame, list[str]]:
     """Prepared rows with the seven features and the label present, with side; and the training
     categories of ocean proximity."""
     clean = drop_missing(ds.load_housing(spark, root))
     cats = category_values(clean, "ocean_proximity")
     prepared = ds.prepared_housing(clean, cats)
     rows = non_null_rows(prepared, [*ds.HOUSING_FEATURES, ds.HOUSING_LABEL])
-    return assign_split(rows, ds.HOUSING_TABLE, "block_id", ds.HOUSING_TEST_FRACTION, ds.SPLIT_SEED), cats
+    return assign_split(rows, ds.HOUSING_TABLE, "block_id", cfg.test_fraction, cfg.seed), cats
 
 
 def fit_house_model(train: DataFrame, cfg: HouseModelConfig = HouseModelConfig()):
-    cached = ml.persist_for_training(train)
+    cached = ml.persist_for_training(train, "block_id", cfg.partitions)
     model = ml.fit(cached, ds.HOUSING_FEATURES, ml.random_forest(ds.HOUSING_LABEL, cfg.seed, cfg.trees, cfg.tree_depth))
     cached.unpersist()
     return model
@@ -67,9 +68,9 @@ def default_model_path(spark: SparkSession) -> str:
     return shared_dir(spark, "models", f"house_price_forest-{uuid.uuid4().hex[:12]}")
 
 
-def _train_and_save(spark: SparkSession, root, model_path: str | None):
-    rows, cats = model_rows(spark, root)
-    model = fit_house_model(rows.where(F.col("side") == "train"))
+def _train_and_save(spark: SparkSession, root, model_path: str | None, cfg: HouseModelConfig = HouseModelConfig()):
+    rows, cats = model_rows(spark, root, cfg)
+    model = fit_house_model(rows.where(F.col("side") == "train"), cfg)
     path = save_house_model(spark, model, cats, model_path or default_model_path(spark))
     return rows, model, path
 
@@ -137,13 +138,15 @@ def run_house_price_batch_scoring(spark: SparkSession, root, model_path: str | N
     return score_houses(spark, ds.load_housing(spark, root), path)
 
 
-def house_price_pipeline(spark: SparkSession, root, output: str, model_path: str | None = None) -> DataFrame:
+def house_price_pipeline(
+    spark: SparkSession, root, output: str, model_path: str | None = None, cfg: HouseModelConfig = HouseModelConfig()
+) -> DataFrame:
     """The whole housing study, written under ``output``: column profile, histograms and
     correlations of the prepared rows, train and test r2, importances, and the saved model."""
     raw = ds.load_housing(spark, root)
     write_report(prof.profile_columns(raw, ds.HOUSING_TABLE), os.path.join(output, "profile"))
     write_report(prof.histogram(raw, ds.HOUSING_TABLE, ds.HOUSING_MEASURES), os.path.join(output, "histograms"))
-    rows, model, path = _train_and_save(spark, root, model_path or os.path.join(output, "model"))
+    rows, model, path = _train_and_save(spark, root, model_path or os.path.join(output, "model"), cfg)
     cols = [c for c in rows.columns if c not in ("block_id", "side")]
     write_report(prof.correlation_matrix(rows.drop("side"), cols), os.path.join(output, "correlations"))
     write_report(ml.feature_importance(spark, model, ds.HOUSING_FEATURES), os.path.join(output, "importances"))

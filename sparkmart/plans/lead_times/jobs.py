@@ -33,7 +33,6 @@ from sparkmart.functions import (
     ts_literal,
 )
 from sparkmart.operators.relational import union_distinct
-from sparkmart.plans import DEFAULT_AS_OF
 from sparkmart.sources import load_tables, write_report
 
 
@@ -87,7 +86,7 @@ def order_ship_history(
     purchase_order_items: DataFrame,
     variants: DataFrame,
     item_suppliers: DataFrame,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     cfg: LeadTimeConfig = LeadTimeConfig(),
 ) -> DataFrame:
     """Distinct shipped order lines of the trailing window with the current supplier settings,
@@ -243,7 +242,7 @@ def _stale(modified: str, as_of, days: int):
     return F.datediff(date_literal(parse_as_of(as_of)), F.to_date(F.col(modified))) > F.lit(days)
 
 
-def stale_lead_times(item_suppliers: DataFrame, as_of=DEFAULT_AS_OF, cfg: LeadTimeConfig = LeadTimeConfig()) -> DataFrame:
+def stale_lead_times(item_suppliers: DataFrame, as_of=None, cfg: LeadTimeConfig = LeadTimeConfig()) -> DataFrame:
     """Settings unchanged for more than ``stale_days`` whose in-stock window is too wide,
     returned unchanged for review."""
     wide = (
@@ -256,7 +255,7 @@ def stale_lead_times(item_suppliers: DataFrame, as_of=DEFAULT_AS_OF, cfg: LeadTi
 
 
 def made_to_order_lead_times(
-    variants: DataFrame, item_suppliers: DataFrame, as_of=DEFAULT_AS_OF, cfg: LeadTimeConfig = LeadTimeConfig()
+    variants: DataFrame, item_suppliers: DataFrame, as_of=None, cfg: LeadTimeConfig = LeadTimeConfig()
 ) -> DataFrame:
     """Fixed lead times for made-to-order variants with stale settings.
 
@@ -335,7 +334,7 @@ def apply_lead_time_updates(
     recommended: DataFrame,
     third_party: DataFrame,
     made_to_order: DataFrame,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     third_party_id: int = LeadTimeConfig.third_party_id,
 ) -> DataFrame:
     """Merge the recommendations into the supplier settings (the update the report feeds).
@@ -420,15 +419,15 @@ def _history(spark, root, as_of, cfg):
     )
 
 
-def run_order_ship_history(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig()) -> DataFrame:
+def run_order_ship_history(spark: SparkSession, root, as_of=None, cfg=LeadTimeConfig()) -> DataFrame:
     return _history(spark, root, as_of, cfg)
 
 
-def run_variant_shipping_metrics(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig()) -> DataFrame:
+def run_variant_shipping_metrics(spark: SparkSession, root, as_of=None, cfg=LeadTimeConfig()) -> DataFrame:
     return variant_shipping_metrics(_history(spark, root, as_of, cfg))
 
 
-def run_recommend_lead_times(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig()) -> DataFrame:
+def run_recommend_lead_times(spark: SparkSession, root, as_of=None, cfg=LeadTimeConfig()) -> DataFrame:
     return recommend_lead_times(variant_shipping_metrics(_history(spark, root, as_of, cfg)), cfg)
 
 
@@ -436,11 +435,11 @@ def run_third_party_stock_lead_times(spark: SparkSession, root, cfg=LeadTimeConf
     return third_party_stock_lead_times(load_tables(spark, root, ["item_supplier"])["item_supplier"], cfg)
 
 
-def run_stale_lead_times(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig()) -> DataFrame:
+def run_stale_lead_times(spark: SparkSession, root, as_of=None, cfg=LeadTimeConfig()) -> DataFrame:
     return stale_lead_times(load_tables(spark, root, ["item_supplier"])["item_supplier"], as_of, cfg)
 
 
-def run_made_to_order_lead_times(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig()) -> DataFrame:
+def run_made_to_order_lead_times(spark: SparkSession, root, as_of=None, cfg=LeadTimeConfig()) -> DataFrame:
     t = load_tables(spark, root, ["product_variant", "item_supplier"])
     return made_to_order_lead_times(t["product_variant"], t["item_supplier"], as_of, cfg)
 
@@ -466,7 +465,7 @@ def _branches(spark, root, as_of, cfg):
 
 
 def run_lead_time_report(
-    spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig(), output: str | None = None
+    spark: SparkSession, root, as_of=None, cfg=LeadTimeConfig(), output: str | None = None
 ) -> DataFrame:
     """Weekly lead-time hand-off; with ``output``, written per as_of (a rerun replaces it)."""
     _, rec, tpl, stale, mto = _branches(spark, root, as_of, cfg)
@@ -476,15 +475,15 @@ def run_lead_time_report(
     return report
 
 
-def run_lead_time_change_review(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig()) -> DataFrame:
+def run_lead_time_change_review(spark: SparkSession, root, as_of=None, cfg=LeadTimeConfig()) -> DataFrame:
     t, rec, tpl, stale, mto = _branches(spark, root, as_of, cfg)
     return lead_time_change_review(lead_time_report(rec, tpl, stale, mto), t["item_supplier"], cfg)
 
 
-def run_apply_lead_time_updates(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig()) -> DataFrame:
+def run_apply_lead_time_updates(spark: SparkSession, root, as_of=None, cfg=LeadTimeConfig()) -> DataFrame:
     t, rec, tpl, stale, mto = _branches(spark, root, as_of, cfg)
     return apply_lead_time_updates(t["item_supplier"], rec, tpl, mto, as_of, cfg.third_party_id)
 
 
-def run_lead_time_update_volume(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg=LeadTimeConfig()) -> DataFrame:
+def run_lead_time_update_volume(spark: SparkSession, root, as_of=None, cfg=LeadTimeConfig()) -> DataFrame:
     return lead_time_update_volume(run_apply_lead_time_updates(spark, root, as_of, cfg))

@@ -41,7 +41,6 @@ from sparkmart.functions import (
     week_start,
 )
 from sparkmart.operators.relational import latest_per_key, pad_columns, union_distinct
-from sparkmart.plans import DEFAULT_AS_OF
 from sparkmart.plans.sales import channels as ch
 from sparkmart.sources import scan_table, write_report
 
@@ -74,7 +73,7 @@ def _calendar_from_labels(year_month: str = "year_month", week: str = "week_ISO"
     ]
 
 
-def launch_dates(sales: DataFrame, products: DataFrame, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+def launch_dates(sales: DataFrame, products: DataFrame, as_of=None, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     """Per product master: first sale date in the listed channels before ``as_of`` (all history)
     and the catalogue launch date on that first sale, plus both as week starts.
 
@@ -371,7 +370,7 @@ def ad_asin_bridge(products: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def product_ad_costs(costs: DataFrame, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+def product_ad_costs(costs: DataFrame, as_of=None, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     """Positive marketing spend of product campaigns on the four ad platforms in the report range."""
     name = F.lower(F.col("campaign_name"))
     no_excluded_word = F.lit(True)
@@ -418,7 +417,7 @@ def _attributed_costs(costs: DataFrame, products: DataFrame, as_of, cfg: SalesCo
     return expanded.join(latest, "child_asin", "left")
 
 
-def marketing_attribution(costs: DataFrame, products: DataFrame, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+def marketing_attribution(costs: DataFrame, products: DataFrame, as_of=None, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     """Clicks, impressions, spend and conversions per child ASIN, brand, platform and week.
     A week spanning two months gives two rows; totals can exceed the source (parent repeats)."""
     rows = _attributed_costs(costs, products, as_of, cfg).select(
@@ -461,7 +460,7 @@ def marketing_attribution(costs: DataFrame, products: DataFrame, as_of=DEFAULT_A
 # Plan
 
 
-def daily_targets(plan: DataFrame, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+def daily_targets(plan: DataFrame, as_of=None, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     """Planned units per day, brand, channel and ASIN for the chosen plan version before as_of."""
     kept = plan.where(
         (F.col("plan_version") == cfg.rules.target_plan_version)
@@ -516,7 +515,7 @@ def _targets_with_products(plan: DataFrame, products: DataFrame, as_of, cfg: Sal
     )
 
 
-def sales_targets(plan: DataFrame, products: DataFrame, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+def sales_targets(plan: DataFrame, products: DataFrame, as_of=None, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     """Weekly planned units by channel and product; each plan row repeats for every catalogue row
     of its ASIN."""
     rows = _targets_with_products(plan, products, as_of, cfg)
@@ -676,7 +675,7 @@ def sales_actuals(
     sales: DataFrame,
     products: DataFrame,
     inventory: DataFrame,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     cfg: SalesConfig = SalesConfig(),
     pricing: DataFrame | None = None,
     launches: DataFrame | None = None,
@@ -734,7 +733,7 @@ def sales_actuals(
 
 
 def marketing_costs_branch(
-    costs: DataFrame, products: DataFrame, launches: DataFrame, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()
+    costs: DataFrame, products: DataFrame, launches: DataFrame, as_of=None, cfg: SalesConfig = SalesConfig()
 ) -> DataFrame:
     """Ad cost rows in the report layout: tagged 'marketing_costs', detailed platforms fixed to
     'Amazon DE', product keys from the child ASIN's newest catalogue row."""
@@ -773,7 +772,7 @@ def marketing_costs_branch(
 
 
 def targets_branch(
-    plan: DataFrame, products: DataFrame, launches: DataFrame, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()
+    plan: DataFrame, products: DataFrame, launches: DataFrame, as_of=None, cfg: SalesConfig = SalesConfig()
 ) -> DataFrame:
     """Plan rows in the report layout, tagged 'targets_table'."""
     rows = _targets_with_products(plan, products, as_of, cfg).select(
@@ -792,7 +791,7 @@ def sales_report(
     inventory: DataFrame,
     costs: DataFrame,
     plan: DataFrame,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     cfg: SalesConfig = SalesConfig(),
     pricing: DataFrame | None = None,
 ) -> DataFrame:
@@ -810,7 +809,7 @@ def sales_report(
 
 
 def marketing_roi_by_asin(
-    sales: DataFrame, products: DataFrame, costs: DataFrame, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()
+    sales: DataFrame, products: DataFrame, costs: DataFrame, as_of=None, cfg: SalesConfig = SalesConfig()
 ) -> DataFrame:
     """Return on marketing spend per ASIN and week: expected net revenue of the ASIN's sales in
     the report channels over the ad cost attributed to it (child ASIN). An ASIN-week with sales
@@ -846,7 +845,7 @@ def marketing_roi_by_asin(
 
 
 def restock_alerts(
-    sales: DataFrame, products: DataFrame, inventory: DataFrame, as_of=DEFAULT_AS_OF, threshold: float = 4.0, weeks: int = 8
+    sales: DataFrame, products: DataFrame, inventory: DataFrame, as_of=None, threshold: float = 4.0, weeks: int = 8
 ) -> DataFrame:
     """Product masters that sell and whose stock lasts less than ``threshold`` weeks.
 
@@ -892,7 +891,7 @@ def run_calendar_keys(spark: SparkSession, root) -> DataFrame:
     return calendar_keys(_t(spark, root, "dm_fact_sales_b2c"))
 
 
-def run_launch_dates(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+def run_launch_dates(spark: SparkSession, root, as_of=None, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     return launch_dates(_t(spark, root, "dm_fact_sales_b2c"), _t(spark, root, "dim_products"), as_of, cfg)
 
 
@@ -938,24 +937,24 @@ def run_ad_asin_bridge(spark: SparkSession, root) -> DataFrame:
     return ad_asin_bridge(_t(spark, root, "dim_products"))
 
 
-def run_product_ad_costs(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+def run_product_ad_costs(spark: SparkSession, root, as_of=None, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     return product_ad_costs(_t(spark, root, "fact_aggregated_costs"), as_of, cfg)
 
 
-def run_marketing_attribution(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+def run_marketing_attribution(spark: SparkSession, root, as_of=None, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     return marketing_attribution(_t(spark, root, "fact_aggregated_costs"), _t(spark, root, "dim_products"), as_of, cfg)
 
 
-def run_daily_targets(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+def run_daily_targets(spark: SparkSession, root, as_of=None, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     return daily_targets(_t(spark, root, "planned_sold_units"), as_of, cfg)
 
 
-def run_sales_targets(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+def run_sales_targets(spark: SparkSession, root, as_of=None, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     return sales_targets(_t(spark, root, "planned_sold_units"), _t(spark, root, "dim_products"), as_of, cfg)
 
 
 def run_sales_actuals(
-    spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig(), pricing_table: str | None = None
+    spark: SparkSession, root, as_of=None, cfg: SalesConfig = SalesConfig(), pricing_table: str | None = None
 ) -> DataFrame:
     """Weekly actuals; ``pricing_table`` names the daily list-price table when one is loaded."""
     return sales_actuals(
@@ -971,7 +970,7 @@ def run_sales_actuals(
 def run_sales_report(
     spark: SparkSession,
     root,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
     cfg: SalesConfig = SalesConfig(),
     output: str | None = None,
     pricing_table: str | None = None,
@@ -992,13 +991,13 @@ def run_sales_report(
     return report
 
 
-def run_marketing_roi_by_asin(spark: SparkSession, root, as_of=DEFAULT_AS_OF, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+def run_marketing_roi_by_asin(spark: SparkSession, root, as_of=None, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     return marketing_roi_by_asin(
         _t(spark, root, "dm_fact_sales_b2c"), _t(spark, root, "dim_products"), _t(spark, root, "fact_aggregated_costs"), as_of, cfg
     )
 
 
-def run_restock_alerts(spark: SparkSession, root, as_of=DEFAULT_AS_OF, threshold: float = 4.0) -> DataFrame:
+def run_restock_alerts(spark: SparkSession, root, as_of=None, threshold: float = 4.0) -> DataFrame:
     return restock_alerts(
         _t(spark, root, "dm_fact_sales_b2c"),
         _t(spark, root, "dim_products"),

@@ -43,16 +43,17 @@ class ShopModelConfig:
     trees: int = 100
     rounds: int = 100
     tree_depth: int = 8
+    partitions: int = 32  # of the training rows
 
 
-def model_rows(spark: SparkSession, root) -> DataFrame:
+def model_rows(spark: SparkSession, root, cfg: ShopModelConfig = ShopModelConfig()) -> DataFrame:
     """Shop days with derived features whose five features and label are present, with side."""
     rows = non_null_rows(shop_features(ds.load_shop_days(spark, root)), [*ds.SHOP_FEATURES, ds.SHOP_LABEL])
-    return assign_split(rows, ds.SHOP_TABLE, "shop_day_id", ds.SHOP_TEST_FRACTION, ds.SPLIT_SEED)
+    return assign_split(rows, ds.SHOP_TABLE, "shop_day_id", cfg.test_fraction, cfg.seed)
 
 
-def _sides(spark: SparkSession, root) -> tuple[DataFrame, DataFrame]:
-    rows = model_rows(spark, root)
+def _sides(spark: SparkSession, root, cfg: ShopModelConfig = ShopModelConfig()) -> tuple[DataFrame, DataFrame]:
+    rows = model_rows(spark, root, cfg)
     return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
 
 
@@ -69,7 +70,7 @@ def estimators(spark: SparkSession, cfg: ShopModelConfig = ShopModelConfig()) ->
 
 
 def fit_forest(spark: SparkSession, train: DataFrame, cfg: ShopModelConfig = ShopModelConfig()):
-    cached = ml.persist_for_training(train)
+    cached = ml.persist_for_training(train, "shop_day_id", cfg.partitions)
     model = ml.fit(cached, ds.SHOP_FEATURES, estimators(spark, cfg)[FOREST])
     cached.unpersist()
     return model
@@ -77,7 +78,7 @@ def fit_forest(spark: SparkSession, train: DataFrame, cfg: ShopModelConfig = Sho
 
 def shop_revenue_models(spark: SparkSession, train: DataFrame, test: DataFrame, cfg: ShopModelConfig = ShopModelConfig()):
     """Fit the five regressors on ``train``; returns (r2 table, fitted models by name)."""
-    cached = ml.persist_for_training(train)
+    cached = ml.persist_for_training(train, "shop_day_id", cfg.partitions)
     fitted = ml.fit_many(cached, ds.SHOP_FEATURES, estimators(spark, cfg))
     cached.unpersist()
     table = None
@@ -144,7 +145,7 @@ def shop_revenue_pipeline(spark: SparkSession, root, output: str, cfg: ShopModel
         prof.target_correlations(featured, ds.SHOP_LABEL, SHOP_CORRELATION_FEATURES), os.path.join(output, "correlations")
     )
     write_report(prof.histogram(shops, ds.SHOP_TABLE, ds.SHOP_MEASURES), os.path.join(output, "histograms"))
-    train, test = _sides(spark, root)
+    train, test = _sides(spark, root, cfg)
     r2, fitted = shop_revenue_models(spark, train, test, cfg)
     write_report(r2, os.path.join(output, "model_r2"))
     forest = fitted[FOREST]

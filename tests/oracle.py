@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import inspect
 import math
 import os
 from decimal import Decimal
+from functools import partial
 
 import duckdb
 import pyarrow as pa
 
 
+def dated(run):
+    """The job for the run date that the reference SQL states, if it takes one."""
+    return partial(run, as_of="2024-07-01") if "as_of" in inspect.signature(run).parameters else run
+
+
 def duck_connect(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

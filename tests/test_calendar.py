@@ -66,3 +66,10 @@ def test_week_label_is_monday_for_every_weekday(spark):
     days = [(dt.date(2024, 7, 1) + dt.timedelta(days=i),) for i in range(7)]
     got = [r[0] for r in spark.createDataFrame(days, "d date").select(week_label(F.col("d"))).collect()]
     assert got == ["2024-07-01"] * 7
+
+
+def test_run_date_defaults_to_today_in_utc():
+    from sparkmart.functions.calendar import parse_as_of
+
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert dt.timedelta(0) <= now - parse_as_of(None) < dt.timedelta(days=1, minutes=1)

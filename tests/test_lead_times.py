@@ -189,8 +189,8 @@ def test_update_volume_counts_rows_and_variants(spark):
 
 def test_update_volume_matches_applied_rows_on_tables(spark, sf001, odd_dir):
     for root in (sf001, odd_dir):
-        rows = lt.run_apply_lead_time_updates(spark, root).select("item_id", "updated").collect()
-        got = lt.run_lead_time_update_volume(spark, root).first()
+        rows = lt.run_apply_lead_time_updates(spark, root, "2024-07-01").select("item_id", "updated").collect()
+        got = lt.run_lead_time_update_volume(spark, root, "2024-07-01").first()
         want = (
             len(rows),
             sum(1 for r in rows if r.updated),

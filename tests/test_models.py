@@ -85,3 +85,17 @@ def test_batch_scoring_keeps_every_row(spark, odd_dir, scratch):
     lo, hi = rows.where(F.col("side") == "train").agg(F.min("median_house_value"), F.max("median_house_value")).first()
     out = scored.agg(F.min("predicted_value"), F.max("predicted_value")).first()
     assert lo - 1e-6 <= out[0] and out[1] <= hi + 1e-6
+
+
+def test_same_rows_give_the_same_trees_from_any_files(spark, sf0001, scratch):
+    rows = shop_revenue.model_rows(spark, sf0001)
+    found = []
+    for files in (1, 8):
+        path = f"{scratch}/training_rows_{files}"
+        rows.repartition(files).write.parquet(path)
+        kept = ml.persist_for_training(spark.read.parquet(path), "shop_day_id", 4)
+        assert kept.rdd.getNumPartitions() == 4
+        model = ml.fit(kept, ds.SHOP_FEATURES, ml.random_forest(ds.SHOP_LABEL, trees=5, max_depth=4))
+        found.append(model.stages[-1].featureImportances.toArray())
+        kept.unpersist()
+    assert np.allclose(found[0], found[1], atol=1e-9)

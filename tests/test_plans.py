@@ -6,6 +6,7 @@ import importlib
 
 import pytest
 
+from oracle import dated
 from sparkmart.plans import sql_names
 
 PACKAGES = ("sparkmart.plans.fulfillment", "sparkmart.plans.lead_times", "sparkmart.plans.sales", "sparkmart.plans.profiling")
@@ -18,7 +19,7 @@ def _plan(df) -> str:
 def test_order_window_filter_reaches_the_scan(spark, sf001):
     from sparkmart.plans import fulfillment
 
-    plan = _plan(fulfillment.run_fulfillment_report(spark, sf001))
+    plan = _plan(fulfillment.run_fulfillment_report(spark, sf001, "2024-07-01"))
     assert "PushedFilters: [IsNotNull(sale_date), GreaterThan(sale_date" in plan
     assert "ReadSchema: struct<ordr_id:bigint,ordr_item_id:bigint,shipment_date:timestamp_ntz>" in plan
 
@@ -26,13 +27,13 @@ def test_order_window_filter_reaches_the_scan(spark, sf001):
 def test_sales_date_and_channel_filters_reach_the_scan(spark, sf001):
     from sparkmart.plans import sales
 
-    plan = _plan(sales.run_sales_actuals(spark, sf001))
+    plan = _plan(sales.run_sales_actuals(spark, sf001, "2024-07-01"))
     assert "In(order_referrer_grouping" in plan and "GreaterThanOrEqual(order_purchased_on" in plan
 
 
 @pytest.mark.parametrize("pkg,name", [(p, n) for p in PACKAGES for n in sql_names(p)])
 def test_no_python_udf(spark, sf001, pkg, name):
-    plan = _plan(getattr(importlib.import_module(pkg), f"run_{name}")(spark, sf001))
+    plan = _plan(dated(getattr(importlib.import_module(pkg), f"run_{name}"))(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -56,4 +57,4 @@ def test_sales_actuals_copy_lines_at_most_twice(spark, sf001):
     aggregations, so the only expand step is the one over order ids and external order ids."""
     from sparkmart.plans import sales
 
-    assert _expand_projection_counts(sales.run_sales_actuals(spark, sf001)) == [2]
+    assert _expand_projection_counts(sales.run_sales_actuals(spark, sf001, "2024-07-01")) == [2]

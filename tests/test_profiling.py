@@ -116,28 +116,27 @@ def test_exact_quantiles_match_sorted_positions(spark):
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "5")
     try:
-        # 0 forces the distributed path; the default bound takes the one-pass aggregate here
-        for bound in (0, 1_000_000):
-            found = exact_quantiles(df, "k", "v", probs, max_values_per_task=bound).collect()
+        for ranges in (2, 64):
+            found = exact_quantiles(df, "k", "v", probs, ranges).collect()
             got = {r.k: [r[f"q{i}"] for i in range(len(probs))] for r in found}
             assert set(got) == {"hot", "spread", "one", "two"}
             for key in got:
                 values = np.array([v for k, v in rows if k == key and v is not None])
                 want = np.percentile(values, [q * 100 for q in probs])
-                assert np.allclose(got[key], want, rtol=1e-12, atol=1e-9), (bound, key, got[key], want)
+                assert np.allclose(got[key], want, rtol=1e-12, atol=1e-9), (ranges, key, got[key], want)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def test_exact_quantile_paths_agree_on_tables(spark, sf001, odd_dir):
+def test_exact_quantiles_agree_with_percentile_on_tables(spark, sf001, odd_dir):
     from sparkmart.operators.profiling import _long_values, exact_quantiles
     from sparkmart.plans import datasets as ds
 
     for root in (sf001, odd_dir):
         long = _long_values(ds.load_housing(spark, root), ds.HOUSING_MEASURES)
         probs = (0.25, 0.5, 0.75)
-        one_pass = {r[0]: tuple(r[1:]) for r in exact_quantiles(long, "column_name", "value", probs).collect()}
-        spread = {r[0]: tuple(r[1:]) for r in exact_quantiles(long, "column_name", "value", probs, 0).collect()}
+        one_pass = {r[0]: r[1] for r in long.groupBy("column_name").agg(F.percentile("value", list(probs))).collect()}
+        spread = {r[0]: tuple(r[1:]) for r in exact_quantiles(long, "column_name", "value", probs).collect()}
         assert one_pass.keys() == spread.keys() and len(one_pass) == len(ds.HOUSING_MEASURES)
         for name in one_pass:
             assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9) for a, b in zip(one_pass[name], spread[name]))

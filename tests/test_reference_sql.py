@@ -7,7 +7,7 @@ import importlib
 
 import pytest
 
-from oracle import assert_same
+from oracle import assert_same, dated
 from sparkmart.plans import reference_sql, sql_names
 
 PACKAGES = (
@@ -29,6 +29,6 @@ def test_query_matches_reference_sql(spark, data_dir, pkg, name, tables):
     root = os.path.join(data_dir, tables)
     if not os.path.isdir(root):
         pytest.skip(f"no {tables} tables")
-    run = getattr(importlib.import_module(pkg), f"run_{name}")
+    run = dated(getattr(importlib.import_module(pkg), f"run_{name}"))
     rows = assert_same(run(spark, root), root, reference_sql(pkg, name), ordered=name in ORDERED)
     assert rows > 0

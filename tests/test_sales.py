@@ -130,7 +130,7 @@ def test_target_channel_rules(spark):
 
 
 def test_sales_report_layout(spark, sf001):
-    report = sales.run_sales_report(spark, sf001)
+    report = sales.run_sales_report(spark, sf001, "2024-07-01")
     assert len(report.columns) == 55
     assert [c for c, _ in sales.REPORT_KEYS] == report.columns[:24]
     by_source = report.groupBy(F.col("data_source").isin("marketing_costs", "targets_table").alias("padded")).agg(
@@ -149,7 +149,7 @@ def test_sales_report_layout(spark, sf001):
 
 def test_sales_actuals_match_item_level_measures(spark, sf001):
     """The weekly actuals add up to the per-item measures over the same rows and range."""
-    actual = sales.run_sales_actuals(spark, sf001).agg(F.sum("gross_revenue"), F.sum("items_sold")).first()
+    actual = sales.run_sales_actuals(spark, sf001, "2024-07-01").agg(F.sum("gross_revenue"), F.sum("items_sold")).first()
     s = spark.read.parquet(f"{sf001}/dm_fact_sales_b2c.parquet").where(
         F.col("order_referrer_grouping").isin(*sales.SalesConfig().rules.sales_channels)
         & (F.col("order_purchased_on") >= "2021-04-01")
@@ -194,7 +194,7 @@ def _actuals_one_aggregation(s, p, inv, cfg=sales.SalesConfig()):
     )
     m = {**sales.stock_measures(), **sales.revenue_measures(cfg), **sales.customer_measures(), **sales.cost_measures()}
     agg = rows.groupBy(*_AGG_KEYS).agg(*[c.alias(k) for k, c in m.items()])
-    return _finish_branch(agg, sales.launch_dates(s, p), cfg)
+    return _finish_branch(agg, sales.launch_dates(s, p, "2024-07-01"), cfg)
 
 
 def _same_rows(a, b):
@@ -237,7 +237,7 @@ def test_sales_actuals_equal_one_aggregation_on_odd_rows(spark):
         [(10, DAY, 5.0), (10, DAY, 7.0), (11, DAY, 0.0)],
         "master_id long, inventory_date date, daily_total_quantity double",
     )
-    _same_rows(sales.sales_actuals(s, p, inv), _actuals_one_aggregation(s, p, inv))
+    _same_rows(sales.sales_actuals(s, p, inv, "2024-07-01"), _actuals_one_aggregation(s, p, inv))
 
 
 def test_sales_actuals_equal_one_aggregation_on_tables(spark, sf001, odd_dir):
@@ -245,4 +245,4 @@ def test_sales_actuals_equal_one_aggregation_on_tables(spark, sf001, odd_dir):
         s = spark.read.parquet(f"{root}/dm_fact_sales_b2c.parquet")
         p = spark.read.parquet(f"{root}/dim_products.parquet")
         inv = spark.read.parquet(f"{root}/fact_inventory_history.parquet")
-        _same_rows(sales.run_sales_actuals(spark, root), _actuals_one_aggregation(s, p, inv))
+        _same_rows(sales.run_sales_actuals(spark, root, "2024-07-01"), _actuals_one_aggregation(s, p, inv))
