@@ -9,7 +9,7 @@ import pytest
 from oracle import dated
 from sparkmart.plans import sql_names
 
-PACKAGES = ("sparkmart.plans.fulfillment", "sparkmart.plans.lead_times", "sparkmart.plans.sales", "sparkmart.plans.profiling")
+PACKAGES = ("sparkmart.plans.fulfillment", "sparkmart.plans.lead_times", "sparkmart.plans.sales", "sparkmart.plans.profiling", "sparkmart.plans.reviews")
 
 
 def _plan(df) -> str:

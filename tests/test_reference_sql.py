@@ -15,6 +15,7 @@ PACKAGES = (
     "sparkmart.plans.lead_times",
     "sparkmart.plans.sales",
     "sparkmart.plans.profiling",
+    "sparkmart.plans.reviews",
 )
 ORDERED = {"fulfillment_report"}
 
