@@ -294,14 +294,23 @@ def lead_time_report(
 
 
 def lead_time_change_review(
-    report: DataFrame, item_suppliers: DataFrame, cfg: LeadTimeConfig = LeadTimeConfig()
+    recommended: DataFrame,
+    third_party: DataFrame,
+    made_to_order: DataFrame,
+    item_suppliers: DataFrame,
+    cfg: LeadTimeConfig = LeadTimeConfig(),
 ) -> DataFrame:
     """Recommendations that move a supplier setting of the variant by more than
     ``review_change_days`` in either minimum, with the current values, for manual review.
 
-    A variant is compared with each of its supplier rows; a missing current value counts as a
-    change to review only when the recommendation is set.
+    The setting for the third-party warehouse's stock is compared with the warehouse's own row, the others
+    with each supplier row of the variant. Stale settings are reported unchanged, so they have nothing to
+    review here. A missing current value is no change.
     """
+    history = _lead_time_rows(recommended, "variant_id", "New_IS_Min", "New_OOS_Min")
+    report = history.unionByName(made_to_order).withColumn("only_at", F.lit(None).cast("bigint"))
+    report = report.unionByName(third_party.withColumn("only_at", F.lit(cfg.third_party_id).cast("bigint")))
+    report = report.withColumn("NewOssMin", clamp_min("NewOssMin", 0).cast("int")).distinct()
     current = item_suppliers.select(
         F.col("item_id").alias("variantId"),
         "supplier_id",
@@ -312,7 +321,7 @@ def lead_time_change_review(
     limit = F.lit(cfg.review_change_days)
     is_change = F.col("newIsMin") - F.col("current_is_min")
     oos_change = F.col("NewOssMin") - F.col("current_oos_min")
-    joined = report.join(current, "variantId", "inner")
+    joined = report.join(current, "variantId").where(F.coalesce("only_at", "supplier_id") == F.col("supplier_id"))
     flagged = joined.filter(
         F.coalesce(F.abs(is_change) > limit, F.lit(False)) | F.coalesce(F.abs(oos_change) > limit, F.lit(False))
     )
@@ -326,7 +335,7 @@ def lead_time_change_review(
         "current_oos_min",
         "NewOssMin",
         oos_change.cast("int").alias("oos_min_change"),
-    )
+    ).distinct()
 
 
 def apply_lead_time_updates(
@@ -476,8 +485,8 @@ def run_lead_time_report(
 
 
 def run_lead_time_change_review(spark: SparkSession, root, as_of=None, cfg=LeadTimeConfig()) -> DataFrame:
-    t, rec, tpl, stale, mto = _branches(spark, root, as_of, cfg)
-    return lead_time_change_review(lead_time_report(rec, tpl, stale, mto), t["item_supplier"], cfg)
+    t, rec, tpl, _, mto = _branches(spark, root, as_of, cfg)
+    return lead_time_change_review(rec, tpl, mto, t["item_supplier"], cfg)
 
 
 def run_apply_lead_time_updates(spark: SparkSession, root, as_of=None, cfg=LeadTimeConfig()) -> DataFrame:

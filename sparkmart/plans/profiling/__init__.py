@@ -5,10 +5,12 @@ from sparkmart.plans.profiling.jobs import (
     run_correlation_matrix,
     run_describe_numeric,
     run_drop_missing_housing,
+    run_first_shop_days,
     run_histogram,
     run_housing_features,
     run_ocean_proximity_values,
     run_profile_columns,
+    run_shop_csv_load,
     run_shop_features,
     run_target_correlations,
     run_train_test_split,
@@ -19,10 +21,12 @@ __all__ = [
     "run_correlation_matrix",
     "run_describe_numeric",
     "run_drop_missing_housing",
+    "run_first_shop_days",
     "run_histogram",
     "run_housing_features",
     "run_ocean_proximity_values",
     "run_profile_columns",
+    "run_shop_csv_load",
     "run_shop_features",
     "run_target_correlations",
     "run_train_test_split",

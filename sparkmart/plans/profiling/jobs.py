@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkmart.operators import profiling as prof
 from sparkmart.operators.features import assign_split, drop_missing, shop_features
+from sparkmart.operators.relational import head_rows
 from sparkmart.plans import datasets as ds
+from sparkmart.sources import checked_csv, scan_table, write_report
+from sparkmart.sources.tables import SHOP_DAYS_SCHEMA
 
 
 def run_profile_columns(spark: SparkSession, root) -> DataFrame:
@@ -79,3 +83,17 @@ def run_train_test_split(spark: SparkSession, root) -> DataFrame:
     return shops.select(
         F.lit(ds.SHOP_TABLE).alias("table_name"), F.col("shop_day_id").alias("row_id"), "side"
     ).unionByName(houses.select(F.lit(ds.HOUSING_TABLE).alias("table_name"), F.col("block_id").alias("row_id"), "side"))
+
+
+def run_shop_csv_load(spark: SparkSession, root, quarantine: str | None = None) -> DataFrame:
+    """Typed shop days of a delivered CSV, with the problem of each malformed line. With ``quarantine``,
+    those lines are also written there with their text."""
+    loaded = checked_csv(scan_table(spark, root, "shop_csv_lines"), T.StructType(SHOP_DAYS_SCHEMA.fields[1:]))
+    if quarantine:
+        write_report(loaded.where("problem is not null").select("line_id", "line", "problem"), quarantine)
+    return loaded.drop("line")
+
+
+def run_first_shop_days(spark: SparkSession, root, n: int = 5) -> DataFrame:
+    """The first shop days in id order, to look at the data before working on it."""
+    return head_rows(ds.load_shop_days(spark, root), ["shop_day_id"], n)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -33,6 +34,33 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.schema(schema).csv(path)
 
 
+# A cell: in double quotes, where it may hold commas, or without any at its start.
+_CELL = r'( *"[^"]*" *|(?! *")[^,]*)'
+_NUMBERS = {"int": r"-?[0-9]+", "bigint": r"-?[0-9]+", "double": r"-?[0-9]+(\.[0-9]+)?"}
+
+
+def checked_csv(lines: DataFrame, schema: T.StructType, line: str = "line") -> DataFrame:
+    """Typed columns of CSV records, one per row of ``lines``, and what is wrong with each: ``problem``.
+
+    Header and blank lines are left out. Spaces around a value do not count, and an empty cell is NULL.
+    ``problem`` is 'cells' for an open quote or a wrong number of cells, else the first column whose cell is
+    not a plain number of its type, else NULL. A row with a problem has NULL in all columns of ``schema``;
+    the other columns of ``lines``, the text included, stay.
+    """
+    record, header = rf"\A{','.join([_CELL] * len(schema))}\z", ",".join(schema.names)
+    kept = lines.where((F.trim(line) != "") & (F.col(line) != header))
+    cells = [F.nullif(F.trim(F.regexp_replace(F.trim(F.regexp_extract(line, record, i + 1)), '^"|"$', "")), F.lit("")) for i in range(len(schema))]
+    kept = kept.withColumn("_cells", F.when(F.col(line).rlike(record), F.array(*cells)))
+    values, problem = {}, F.when(F.col("_cells").isNull(), "cells")
+    for i, field in enumerate(schema):
+        kind, cell = field.dataType.simpleString(), F.col("_cells")[i]
+        value = F.when(cell.rlike(rf"\A{_NUMBERS[kind]}\z"), cell.try_cast(kind))
+        value = values[field.name] = F.when(F.abs(value.cast("double")) < float("inf"), value)
+        problem = problem.when(cell.isNotNull() & value.isNull(), field.name)
+    kept = kept.withColumn("problem", problem)
+    return kept.select(*lines.columns, *[F.when(F.col("problem").isNull(), v).alias(n) for n, v in values.items()], "problem")
+
+
 def inline_rows(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str) -> DataFrame:
     """A small literal table, such as one what-if row to score."""
     return spark.createDataFrame(list(rows), schema=schema)

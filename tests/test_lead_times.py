@@ -150,7 +150,8 @@ def test_apply_updates_with_two_suppliers_per_variant(spark):
 def test_change_review_lists_large_moves(spark):
     suppliers = spark.createDataFrame([(41, 5, 1, OLD, "STD", 3, 9, 9, 12, 0)], SUPPLIER_SCHEMA)
     report = spark.createDataFrame([(41, 50, 60), (41, 5, 20)], "variantId long, newIsMin int, NewOssMin int")
-    got = [(r.newIsMin, r.is_min_change, r.oos_min_change) for r in lt.lead_time_change_review(report, suppliers).collect()]
+    history = spark.createDataFrame([], "variant_id long, New_IS_Min int, New_OOS_Min int")
+    got = [(r.newIsMin, r.is_min_change, r.oos_min_change) for r in lt.lead_time_change_review(history, report.limit(0), report, suppliers).collect()]
     assert got == [(50, 47, 51)]
 
 
@@ -198,3 +199,17 @@ def test_update_volume_matches_applied_rows_on_tables(spark, sf001, odd_dir):
             len({r.item_id for r in rows if r.updated and r.item_id is not None}),
         )
         assert (got.setting_rows, got.changed_setting_rows, got.variants, got.changed_variants) == want
+
+
+def test_change_review_compares_settings_with_their_own_supplier(spark):
+    """Made-up rows: the warehouse's stock setting concerns only the warehouse's row of the variant."""
+    cfg = lt.LeadTimeConfig()
+    suppliers = spark.createDataFrame(
+        [(1, cfg.third_party_id, 1, 40, 2), (1, 7, 2, 90, 90), (2, 7, 1, 5, 50), (2, 8, 2, None, 20), (3, 7, 1, 60, 60)],
+        "item_id long, supplier_id long, sort_priority int, in_stock_min_days_until_shipment int, out_of_stock_min_days_until_shipment int",
+    )
+    rows = "variantId long, newIsMin int, NewOssMin int"
+    history = spark.createDataFrame([(2, 10, 12), (2, 10, 12)], "variant_id long, New_IS_Min int, New_OOS_Min int")
+    stock, none = spark.createDataFrame([(1, 0, 1)], rows), spark.createDataFrame([], rows)
+    found = lt.lead_time_change_review(history, stock, none, suppliers, cfg).collect()
+    assert sorted((r.variantId, r.supplier_id, r.is_min_change, r.oos_min_change) for r in found) == [(1, cfg.third_party_id, -40, -1), (2, 7, 5, -38)]
