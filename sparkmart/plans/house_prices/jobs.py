@@ -30,7 +30,7 @@ class HouseModelConfig:
     test_fraction: float = ds.HOUSING_TEST_FRACTION
     trees: int = 100
     tree_depth: int = 8
-    partitions: int = 32  # of the training rows
+    partitions: int = 8  # of the training rows; raise it with their number
 
 
 def model_rows(spark: SparkSession, root, cfg: HouseModelConfig = HouseModelConfig()) -> tuple[DataFrame, list[str]]:

@@ -43,7 +43,7 @@ class ShopModelConfig:
     trees: int = 100
     rounds: int = 100
     tree_depth: int = 8
-    partitions: int = 32  # of the training rows
+    partitions: int = 8  # of the training rows; raise it with their number
 
 
 def model_rows(spark: SparkSession, root, cfg: ShopModelConfig = ShopModelConfig()) -> DataFrame:
