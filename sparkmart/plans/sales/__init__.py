@@ -13,21 +13,18 @@ from sparkmart.plans.sales.jobs import (
     classify_target_channel,
     cost_measures,
     country_mapping,
-    customer_counts,
-    customer_measures,
     customer_metrics,
     customer_revenue_measures,
     daily_targets,
     expected_costs,
     expected_revenue,
+    grouped_measures,
     inventory_cover,
     latest_product_per_asin,
     launch_dates,
     marketing_attribution,
     marketing_costs_branch,
     marketing_roi_by_asin,
-    merge_measures,
-    order_counts,
     overstock_flag,
     product_ad_costs,
     product_group_keys,
@@ -73,21 +70,18 @@ __all__ = [
     "classify_target_channel",
     "cost_measures",
     "country_mapping",
-    "customer_counts",
-    "customer_measures",
     "customer_metrics",
     "customer_revenue_measures",
     "daily_targets",
     "expected_costs",
     "expected_revenue",
+    "grouped_measures",
     "inventory_cover",
     "latest_product_per_asin",
     "launch_dates",
     "marketing_attribution",
     "marketing_costs_branch",
     "marketing_roi_by_asin",
-    "merge_measures",
-    "order_counts",
     "overstock_flag",
     "product_ad_costs",
     "product_group_keys",

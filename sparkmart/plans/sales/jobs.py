@@ -26,7 +26,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,8 +81,9 @@ def launch_dates(sales: DataFrame, products: DataFrame, as_of=None, cfg: SalesCo
     rows = sales.where(
         F.col("order_referrer_grouping").isin(*cfg.rules.sales_channels)
         & (F.col("order_purchased_on") < date_literal(parse_as_of(as_of)))
-    ).select("item_variation_id", "order_purchased_on")
-    joined = rows.join(products.select("item_variation_id", "master_id", "product_launched_on"), "item_variation_id", "left")
+    )
+    per_item = rows.groupBy("item_variation_id").agg(F.min("order_purchased_on").alias("order_purchased_on"))
+    joined = per_item.join(products.select("item_variation_id", "master_id", "product_launched_on"), "item_variation_id", "left")
     plo = F.col("product_launched_on")
     firsts = joined.groupBy("master_id").agg(
         F.min("order_purchased_on").alias("calculated_launched_on"),
@@ -130,6 +130,7 @@ def classify_target_channel(plan: DataFrame) -> DataFrame:
 def overstock_flag(sales: DataFrame, products: DataFrame, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     pairs = (
         sales.select("item_variation_id", "order_brand_name")
+        .distinct()
         .join(products.select("item_variation_id", "product_asin"), "item_variation_id", "left")
         .select("order_brand_name", "product_asin")
         .distinct()
@@ -197,46 +198,37 @@ def customer_revenue_measures() -> dict[str, Column]:
     }
 
 
-def customer_measures() -> dict[str, Column]:
-    """Distinct orders and customers, and new-customer counts and revenue, as one aggregation."""
-    new_global, new_channel = _new_customer_flags()
-    cust = F.col("customer_surrogate_key")
-    m = {
-        "orders_plenty_quantity": F.count_distinct(F.col("order_id")),
-        "orders_external_quantity": F.count_distinct(F.col("order_external_id")),
-        "global_NC": F.count_distinct(F.when(new_global, cust)),
-        "channel_NC": F.count_distinct(F.when(new_channel, cust)),
-        "customers_quantity": F.count_distinct(cust),
-    }
-    m.update(customer_revenue_measures())
-    return m
-
-
-def order_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct order ids and external order ids per group."""
-    return rows.groupBy(*keys).agg(
-        F.count_distinct("order_id").alias("orders_plenty_quantity"),
-        F.count_distinct("order_external_id").alias("orders_external_quantity"),
-    )
-
-
-def customer_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct customers, and distinct new customers globally and per channel, per group.
+def grouped_measures(rows: DataFrame, keys: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+    """``sums`` per group, with its distinct orders, customers and new customers, in one read of the lines.
 
-    Two plain aggregations instead of three distinct counts: first one row per group and customer
-    with "any line new" flags (map-side combined, so a customer with many lines is one row per
-    task), then a count of those rows. A NULL customer is kept as a row so that every group
-    appears, but is not counted.
+    Each line is laid out four times: once with its amounts, and once each with only its order id,
+    external order id or customer. The first aggregation (map-side combined) leaves one row per group
+    and id, with "any line new" flags, and the second counts those rows. NULL ids are not counted.
     """
+    ids = ("order_id", "order_external_id", "customer_surrogate_key")
     new_global, new_channel = _new_customer_flags()
-    cust = F.col("customer_surrogate_key")
-    per_customer = rows.groupBy(*keys, "customer_surrogate_key").agg(
-        F.bool_or(new_global).alias("_new_global"), F.bool_or(new_channel).alias("_new_channel")
-    )
-    return per_customer.groupBy(*keys).agg(
-        F.count(cust).alias("customers_quantity"),
-        F.count_if(F.col("_new_global") & cust.isNotNull()).alias("global_NC"),
-        F.count_if(F.col("_new_channel") & cust.isNotNull()).alias("channel_NC"),
+    part, customer = F.col("_part"), F.col("customer_surrogate_key")
+    flags = ("is_existing_customer", "is_existing_customer_channel")
+    amounts = [c for c in rows.columns if c not in (*keys, *ids, *flags)]
+    laid = rows.withColumn("_part", F.explode(F.array(*[F.lit(i) for i in range(len(ids) + 1)]))).select(
+        *keys,
+        "_part",
+        *flags,
+        *[F.when(part == i, F.col(c)).alias(c) for i, c in enumerate(ids, 1)],
+        *[F.when(part == 0, F.col(c)).alias(c) for c in amounts],
+    )
+    per_id = laid.groupBy(*keys, "_part", *ids).agg(
+        *[c.alias(n) for n, c in sums.items()],
+        F.bool_or(new_global).alias("_new_global"),
+        F.bool_or(new_channel).alias("_new_channel"),
+    )
+    return per_id.groupBy(*keys).agg(
+        *[F.any_value(F.when(part == 0, F.col(n)), True).alias(n) for n in sums],
+        F.count("order_id").alias("orders_plenty_quantity"),
+        F.count("order_external_id").alias("orders_external_quantity"),
+        F.count(customer).alias("customers_quantity"),
+        F.count_if(F.col("_new_global") & customer.isNotNull()).alias("global_NC"),
+        F.count_if(F.col("_new_channel") & customer.isNotNull()).alias("channel_NC"),
     )
 
 
@@ -251,44 +243,12 @@ def expected_costs(sales: DataFrame) -> DataFrame:
     return sales.groupBy("order_purchased_on", "item_variation_id").agg(*[c.alias(n) for n, c in m.items()])
 
 
-def merge_measures(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
-    """Combine aggregates of the same groups computed by separate aggregations.
-
-    Every measure column comes from exactly one part; the parts are stacked with NULL in the
-    measures they lack and regrouped, which treats NULL keys as equal (unlike an equi-join) and
-    shuffles only aggregated rows.
-    """
-    types = {}
-    for part in parts:
-        for field in part.schema.fields:
-            if field.name not in keys:
-                types[field.name] = field.dataType
-    padded = [
-        part.select(
-            *keys, *[F.col(n) if n in part.columns else F.lit(None).cast(t).alias(n) for n, t in types.items()]
-        )
-        for part in parts
-    ]
-    stacked = reduce(DataFrame.unionByName, padded)
-    return stacked.groupBy(*keys).agg(*[F.any_value(n, True).alias(n) for n in types])
-
-
 def customer_metrics(sales: DataFrame) -> DataFrame:
     """Order, customer and new-customer measures per month and referrer group, all sales rows.
     Distinct counts cannot be added across rows.
-
-    Like the actuals, the new-customer revenue sums, the distinct order counts and the customer
-    counts are separate aggregations merged per group (no line is copied per distinct count).
     """
     keyed = sales.withColumn("year_month", F.date_format("order_purchased_on", "yyyy-MM"))
-    keys = ["year_month", "order_referrer_grouping"]
-    sums = customer_revenue_measures()
-    out = merge_measures(
-        keys,
-        keyed.groupBy(*keys).agg(*[c.alias(n) for n, c in sums.items()]),
-        order_counts(keyed, keys),
-        customer_counts(keyed, keys),
-    )
+    out = grouped_measures(keyed, ["year_month", "order_referrer_grouping"], customer_revenue_measures())
     return out.select(
         "year_month",
         "order_referrer_grouping",
@@ -313,9 +273,9 @@ def _with_stock(sales: DataFrame, products: DataFrame, inventory: DataFrame) ->
     return sales.join(products, "item_variation_id", "left").join(snaps, ["master_id", "order_purchased_on"], "left")
 
 
-def stock_measures() -> dict[str, Column]:
-    mean_stock = F.avg("daily_total_quantity")
-    units = F.sum(F.col("item_quantity_4er") * _p())
+def stock_measures(mean_stock: Column | None = None, units: Column | None = None) -> dict[str, Column]:
+    mean_stock = F.avg("daily_total_quantity") if mean_stock is None else mean_stock
+    units = F.sum(F.col("item_quantity_4er") * _p()) if units is None else units
     return {
         "avg_available_qty": round_half_up(mean_stock, 0).cast("double"),
         "weeks_of_inventory": safe_divide(F.nullif(mean_stock, F.lit(0.0)) * F.lit(100), units).cast("double"),
@@ -325,15 +285,16 @@ def stock_measures() -> dict[str, Column]:
 def inventory_cover(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Mean same-day stock and weeks of inventory (100 x mean stock / expected units) per
     master and week. Means weigh each joined sales row once."""
-    joined = _with_stock(
-        sales.select("item_variation_id", "order_purchased_on", "item_quantity_4er", "shipping_probability"),
-        products.select("item_variation_id", "master_id"),
-        inventory,
-    ).withColumn("week_ISO", week_label("order_purchased_on"))
-    m = stock_measures()
-    return joined.groupBy("master_id", "week_ISO").agg(
+    per_item = sales.groupBy("item_variation_id", "order_purchased_on").agg(
+        F.count("*").alias("lines"), F.sum(F.col("item_quantity_4er") * _p()).alias("units")
+    )
+    joined = _with_stock(per_item, products.select("item_variation_id", "master_id"), inventory)
+    stock, units = F.col("daily_total_quantity"), F.sum("units")
+    mean_stock = F.try_divide(F.sum(stock * F.col("lines")), F.sum(F.when(stock.isNotNull(), F.col("lines")))).cast("double")
+    m = stock_measures(mean_stock, units)
+    return joined.groupBy("master_id", week_label("order_purchased_on").alias("week_ISO")).agg(
         m["avg_available_qty"].alias("avg_available_qty"),
-        F.sum(F.col("item_quantity_4er") * _p()).cast("decimal(38,4)").alias("items_sold"),
+        units.cast("decimal(38,4)").alias("items_sold"),
         m["weeks_of_inventory"].alias("weeks_of_inventory"),
     )
 
@@ -401,9 +362,17 @@ def product_ad_costs(costs: DataFrame, as_of=None, cfg: SalesConfig = SalesConfi
 
 
 def _attributed_costs(costs: DataFrame, products: DataFrame, as_of, cfg: SalesConfig) -> DataFrame:
-    """Ad cost rows expanded to every child ASIN of the advertised parent (spend repeats in full
-    per child), with the child's newest catalogue row."""
+    """Ad costs per month, week and platform, expanded to every child ASIN of the advertised parent
+    (spend repeats in full per child), with the child's newest catalogue row. Summed up before the
+    expansion, so that a parent with many ads and children multiplies few rows."""
     ads = product_ad_costs(costs, as_of, cfg)
+    ads = ads.groupBy(
+        "asin",
+        "merchant_customer_id",
+        "main_platform",
+        F.date_format("date", "yyyy-MM").alias("year_month"),
+        week_label("date").alias("week_ISO"),
+    ).agg(*[F.sum(c).alias(c) for c in ("clicks", "impressions", "spend", "conversions", "conversions_value")])
     bridge = ad_asin_bridge(products).withColumnRenamed("merchant_customer_id", "bridge_merchant")
     latest = latest_product_per_asin(products).select(
         F.col("product_asin").alias("child_asin"),
@@ -421,8 +390,8 @@ def marketing_attribution(costs: DataFrame, products: DataFrame, as_of=None, cfg
     """Clicks, impressions, spend and conversions per child ASIN, brand, platform and week.
     A week spanning two months gives two rows; totals can exceed the source (parent repeats)."""
     rows = _attributed_costs(costs, products, as_of, cfg).select(
-        F.date_format("date", "yyyy-MM").alias("year_month"),
-        week_label("date").alias("week_ISO"),
+        "year_month",
+        "week_ISO",
         F.col("brand").alias("brand_name"),
         F.col("child_asin").alias("product_asin"),
         F.col("dp_master_id").alias("master_id"),
@@ -685,10 +654,6 @@ def sales_actuals(
 
     ``pricing`` (product_asin, pricing_date, list_price, list_price_d2c) adds same-day mean list
     prices; without it the two price columns are NULL.
-
-    The measures are three aggregations over the same lines, merged per group: plain sums (map-side
-    combined), distinct order ids, and customers counted per (group, customer) first. One combined
-    aggregation would copy every line once per distinct count with all sum buffers attached.
     """
     if launches is None:
         launches = launch_dates(sales, products, as_of, cfg)
@@ -721,13 +686,7 @@ def sales_actuals(
     sums.update(revenue_measures(cfg))
     sums.update(customer_revenue_measures())
     sums.update(cost_measures())
-    keys = list(_ACTUALS_KEYS)
-    agg = merge_measures(
-        keys,
-        rows.groupBy(*keys).agg(*[c.alias(k) for k, c in sums.items()]),
-        order_counts(rows, keys),
-        customer_counts(rows, keys),
-    )
+    agg = grouped_measures(rows, _ACTUALS_KEYS, sums)
     attrs = catalogue.where(F.col("product_key") == F.col("item_variation_id")).select("product_key", *_PRODUCT_ATTRS)
     return _finish_branch(agg.join(attrs, "product_key", "left"), launches, cfg)
 
@@ -738,8 +697,8 @@ def marketing_costs_branch(
     """Ad cost rows in the report layout: tagged 'marketing_costs', detailed platforms fixed to
     'Amazon DE', product keys from the child ASIN's newest catalogue row."""
     rows = _attributed_costs(costs, products, as_of, cfg).select(
-        F.date_format("date", "yyyy-MM").alias("year_month"),
-        week_label("date").alias("week_ISO"),
+        "year_month",
+        "week_ISO",
         F.lit("marketing_costs").alias("data_source"),
         F.lit(None).cast("string").alias("order_status_group"),
         F.col("brand").alias("brand_name"),
@@ -826,7 +785,7 @@ def marketing_roi_by_asin(
     )
     spend = (
         _attributed_costs(costs, products, as_of, cfg)
-        .groupBy(F.col("child_asin").alias("product_asin"), week_label("date").alias("week_ISO"))
+        .groupBy(F.col("child_asin").alias("product_asin"), "week_ISO")
         .agg(F.sum("spend").cast("decimal(38,2)").alias("marketing_cost"))
     )
     both = (

@@ -9,7 +9,7 @@ import pytest
 from oracle import dated
 from sparkmart.plans import sql_names
 
-PACKAGES = ("sparkmart.plans.fulfillment", "sparkmart.plans.lead_times", "sparkmart.plans.sales", "sparkmart.plans.profiling", "sparkmart.plans.reviews")
+PACKAGES = ("sparkmart.plans.fulfillment", "sparkmart.plans.lead_times", "sparkmart.plans.sales", "sparkmart.plans.profiling", "sparkmart.plans.reviews", "sparkmart.plans.dashboard")
 
 
 def _plan(df) -> str:
@@ -37,24 +37,18 @@ def test_no_python_udf(spark, sf001, pkg, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def _expand_projection_counts(df) -> list[int]:
-    """Number of copies each expand step makes of a row, read from the physical plan tree."""
-    node = df._jdf.queryExecution().executedPlan()
-    if node.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
-        node = node.inputPlan()
-    counts, todo = [], [node]
-    while todo:
-        n = todo.pop()
-        if n.getClass().getSimpleName() == "ExpandExec":
-            counts.append(n.projections().size())
-        children = n.children()
-        todo.extend(children.apply(i) for i in range(children.size()))
-    return counts
-
-
-def test_sales_actuals_copy_lines_at_most_twice(spark, sf001):
-    """Distinct counts are kept apart from the sums and the customer counts are two plain
-    aggregations, so the only expand step is the one over order ids and external order ids."""
+def _scans(df, column: str) -> int:
+    """Number of scans in the physical plan that read the column."""
+    return sum("FileScan" in line and column in line for line in _plan(df).splitlines())
+
+
+def test_sales_lines_are_read_once_for_all_measures(spark, sf001):
+    """The amounts are read once. In the report, all branches use the launch dates, whose narrow scan runs once."""
     from sparkmart.plans import sales
 
-    assert _expand_projection_counts(sales.run_sales_actuals(spark, sf001, "2024-07-01")) == [2]
+    assert _scans(sales.run_customer_metrics(spark, sf001), "order_referrer_grouping") == 1
+    report = sales.run_sales_report(spark, sf001, "2024-07-01")
+    assert _scans(report, "item_revenue_net") == 1
+    report.collect()
+    executed = _plan(report).split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "order_referrer_grouping" in line for line in executed.splitlines()) == 2

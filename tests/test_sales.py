@@ -192,7 +192,21 @@ def _actuals_one_aggregation(s, p, inv, cfg=sales.SalesConfig()):
         ch.sales_platform_detailed(g).alias("platform_detailed"),
         ch.sales_platform_detailed_country(g, n).alias("platform_detailed_country"),
     )
-    m = {**sales.stock_measures(), **sales.revenue_measures(cfg), **sales.customer_measures(), **sales.cost_measures()}
+    new, new_channel = (F.coalesce(~F.col(c), F.lit(False)) for c in ("is_existing_customer", "is_existing_customer_channel"))
+    counts = {
+        "orders_plenty_quantity": F.count_distinct("order_id"),
+        "orders_external_quantity": F.count_distinct("order_external_id"),
+        "customers_quantity": F.count_distinct("customer_surrogate_key"),
+        "global_NC": F.count_distinct(F.when(new, F.col("customer_surrogate_key"))),
+        "channel_NC": F.count_distinct(F.when(new_channel, F.col("customer_surrogate_key"))),
+    }
+    m = {
+        **sales.stock_measures(),
+        **sales.revenue_measures(cfg),
+        **sales.customer_revenue_measures(),
+        **sales.cost_measures(),
+        **counts,
+    }
     agg = rows.groupBy(*_AGG_KEYS).agg(*[c.alias(k) for k, c in m.items()])
     return _finish_branch(agg, sales.launch_dates(s, p, "2024-07-01"), cfg)
 
