@@ -7,10 +7,12 @@ from sparkmart.plans.dashboard.jobs import (
     customer_dimension,
     dashboard_extract,
     date_dimension,
+    internet_sales_vs_forecast,
     product_dimension,
     run_customer_dimension,
     run_dashboard_extract,
     run_date_dimension,
+    run_internet_sales_vs_forecast,
     run_product_dimension,
 )
 
@@ -21,9 +23,11 @@ __all__ = [
     "customer_dimension",
     "dashboard_extract",
     "date_dimension",
+    "internet_sales_vs_forecast",
     "product_dimension",
     "run_customer_dimension",
     "run_dashboard_extract",
     "run_date_dimension",
+    "run_internet_sales_vs_forecast",
     "run_product_dimension",
 ]

@@ -9,10 +9,10 @@ check allows and sort-merges otherwise, so a large customer dimension is never s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions import first_match, ts_literal
+from sparkmart.functions import date_literal, first_match, ts_literal
 from sparkmart.sources import load_tables
 
 DEFAULT_START = "2022-01-01"
@@ -105,6 +105,51 @@ def dashboard_extract(
     return out.drop("_ck", "_pk")
 
 
+def internet_sales_vs_forecast(
+    sales: DataFrame, products: DataFrame, forecast: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
+    """Expected net sales, orders and customers per month and product category, against the forecast.
+
+    Categories are compared in lower case without outer spaces; a sale without one counts under NULL.
+    A month and category on one side only has 0 on the other, and no attainment without a forecast.
+    """
+    def within(day: str) -> Column:
+        return F.col(day).between(date_literal(start), date_literal(end))
+
+    def month(day: str) -> Column:
+        return F.trunc(day, "month").alias("month")
+
+    def category(name: str) -> Column:
+        return F.lower(F.trim(F.col(name))).alias("category")
+
+    sold = (
+        sales.where(within("order_purchased_on"))
+        .join(products.select("item_variation_id", "category_level_1"), "item_variation_id", "left")
+        .groupBy(month("order_purchased_on"), category("category_level_1"))
+        .agg(
+            F.sum(F.col("item_revenue_net") * F.col("shipping_probability")).alias("sales_amount"),
+            F.count_distinct("order_id").alias("orders"),
+            F.count_distinct("customer_surrogate_key").alias("customers"),
+        )
+    )
+    planned = (
+        forecast.where(within("ForecastMonth"))
+        .groupBy(month("ForecastMonth"), category("Category"))
+        .agg(F.sum("ForecastAmount").alias("forecast_amount"))
+    )
+    # Stacked instead of joined, so that NULL categories meet.
+    both = sold.unionByName(planned, allowMissingColumns=True).groupBy("month", "category")
+    kinds = {"sales_amount": "decimal(38,6)", "orders": "bigint", "customers": "bigint", "forecast_amount": "decimal(28,2)"}
+    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in kinds.items()]).withColumn(
+        "attainment", F.try_divide(F.col("sales_amount").cast("double"), F.col("forecast_amount").cast("double"))
+    )
+
+
+def run_internet_sales_vs_forecast(spark: SparkSession, root) -> DataFrame:
+    t = load_tables(spark, root, ["dm_fact_sales_b2c", "dim_products", "internet_sales_forecast"])
+    return internet_sales_vs_forecast(t["dm_fact_sales_b2c"], t["dim_products"], t["internet_sales_forecast"])
+
+
 def run_customer_dimension(spark: SparkSession, root) -> DataFrame:
     t = load_tables(spark, root, ["DimCustomer", "DimGeography"])
     return customer_dimension(t["DimCustomer"], t["DimGeography"])

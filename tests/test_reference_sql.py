@@ -16,6 +16,7 @@ PACKAGES = (
     "sparkmart.plans.sales",
     "sparkmart.plans.profiling",
     "sparkmart.plans.reviews",
+    "sparkmart.plans.dashboard",
 )
 ORDERED = {"fulfillment_report"}
 
