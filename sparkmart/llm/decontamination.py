@@ -21,7 +21,8 @@ from sparkmart.llm.blocks import ALNUM, LOWER, covered, text_blocks
 
 #: Small letters for capitals, a blank for every byte that is in no word.
 NORMAL = np.where(ALNUM, LOWER, 0x20).astype(np.uint8).tobytes()
-_WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = re.compile(WORD.encode())
 SCHEMA = "n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:bigint,end:bigint>>"
 
 
@@ -52,7 +53,7 @@ def find_passages(
     over several, and documents pass through them one after the other.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where("item is not null").distinct()
-    n_words = items.agg(F.coalesce(F.sum(F.size(F.split("text", r"\s+"))), F.lit(0))).first()[0]
+    n_words = items.agg(F.coalesce(F.sum(F.regexp_count("text", F.lit(WORD))), F.lit(0))).first()[0]
     shards = int(n_words // words_per_automaton) + 1
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     for shard in range(shards):

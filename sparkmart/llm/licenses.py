@@ -125,9 +125,11 @@ def detect(text: str, keywords: set[str]) -> list[Detection]:
     """Detections in normalised text that no detection of higher priority, or longer one of the same, contains."""
     found = [Detection(*m.span(), rule) for rule in license_rules() if rule.keyword in keywords for m in rule.pattern.finditer(text)]
     kept: list[Detection] = []
-    for d in sorted(found, key=lambda d: (-d.rule.priority, d.start - d.end, d.start)):
-        if not any(k.start <= d.start and d.end <= k.end for k in kept):
+    reach: dict[int, int] = {}  # by priority, the furthest end of detections that start no later
+    for d in sorted(found, key=lambda d: (d.start, -d.end, -d.rule.priority)):
+        if all(end < d.end for priority, end in reach.items() if priority >= d.rule.priority):
             kept.append(d)
+        reach[d.rule.priority] = max(d.end, reach.get(d.rule.priority, 0))
     return kept
 
 

@@ -13,7 +13,7 @@ from sparkmart.llm.components import connected_components
 from sparkmart.llm.decontamination import find_passages
 from sparkmart.llm.exact_dedup import drop_copies, exact_groups, misra_gries
 from sparkmart.llm.language_id import identify_language, train_language_model
-from sparkmart.llm.licenses import license_rules, scan_licenses
+from sparkmart.llm.licenses import detect, license_rules, scan_licenses
 from sparkmart.llm.line_dedup import drop_repeated_lines
 from sparkmart.llm.mixing import mix_sources
 from sparkmart.llm.near_dedup import near_groups
@@ -148,6 +148,21 @@ def test_licenses(spark):
     assert len(license_rules()) > 200
 
 
+def test_license_detections_contained_in_stronger_ones_go():
+    pick = random.Random(5)
+    parts = ["licensed under the apache license version 2 0", "apache license", "mit license", "all rights reserved", "gnu general public license version 3",
+             "this source code form is subject to the terms of the mozilla public license version 2 0", "spdx license identifier mit", "other words"]
+    text = " ".join(pick.choices(parts, k=60))
+    words = {r.keyword for r in license_rules()}
+    found = [(m.start(), m.end(), r) for r in license_rules() for m in r.pattern.finditer(text)]
+    want = {
+        (s, e, r.priority) for s, e, r in found
+        if not any(a <= s and e <= b and (o.priority > r.priority or o.priority == r.priority and b - a > e - s) for a, b, o in found)
+    }
+    assert {(d.start, d.end, d.rule.priority) for d in detect(text, words)} == want
+    assert len(detect("mit license " * 50_000, words)) == 50_000
+
+
 def test_source_mix(docs, rows):
     mixed = mix_sources(docs, rows_per_range=4).collect()
     size = {i: len(WORD.findall(t)) for i, t in texts_of(rows)}
