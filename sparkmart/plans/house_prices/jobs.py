@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from sparkmart.operators import models as ml
 from sparkmart.operators import profiling as prof
 from sparkmart.operators.features import assign_split, category_values, drop_missing, housing_features, non_null_rows
 from sparkmart.plans import datasets as ds
-from sparkmart.session import shared_dir
+from sparkmart.session import passing_dir, shared_dir
 from sparkmart.sources import write_report
 
 
@@ -75,6 +76,11 @@ def _train_and_save(spark: SparkSession, root, model_path: str | None, cfg: Hous
     return rows, model, path
 
 
+def _model_folder(spark: SparkSession, model_path: str | None):
+    """The caller's folder, which stays, or a passing one."""
+    return nullcontext(model_path) if model_path else passing_dir(spark, "house_price_forest")
+
+
 def r2_by_side(scored: DataFrame) -> DataFrame:
     """r2 in log units per side: 1 - SSE / SST about each side's own mean."""
     y = F.col(ds.HOUSING_LABEL)
@@ -97,9 +103,11 @@ def run_house_price_feature_importance(spark: SparkSession, root) -> DataFrame:
 
 
 def run_house_price_model_roundtrip(spark: SparkSession, root, model_path: str | None = None) -> DataFrame:
-    """Predictions of the fitted and of the saved-and-reloaded model on the test rows."""
-    rows, model, path = _train_and_save(spark, root, model_path)
-    loaded, _ = load_house_model(spark, path)
+    """Predictions of the fitted and of the saved-and-reloaded model on the test rows. Without a
+    ``model_path``, the saved model is removed once it is loaded."""
+    with _model_folder(spark, model_path) as path:
+        rows, model, _ = _train_and_save(spark, root, path)
+        loaded, _ = load_house_model(spark, path)
     test = rows.where(F.col("side") == "test")
     first = ml.predict(model, test).withColumnRenamed(ml.PREDICTION_COL, "prediction_fitted")
     both = ml.predict(loaded, first)
@@ -133,9 +141,11 @@ def score_houses(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
 
 
 def run_house_price_batch_scoring(spark: SparkSession, root, model_path: str | None = None) -> DataFrame:
-    """Train and save the model, then load it from its path and score every housing row."""
-    _, _, path = _train_and_save(spark, root, model_path)
-    return score_houses(spark, ds.load_housing(spark, root), path)
+    """Train and save the model, then load it from its path and score every housing row. Without a
+    ``model_path``, the saved model is removed once it is loaded."""
+    with _model_folder(spark, model_path) as path:
+        _train_and_save(spark, root, path)
+        return score_houses(spark, ds.load_housing(spark, root), path)
 
 
 def house_price_pipeline(

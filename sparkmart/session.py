@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +64,14 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base, *parts) if parts else base
+
+
+@contextmanager
+def passing_dir(spark: SparkSession, kind: str) -> Iterator[str]:
+    """A new folder under the shared location for files that only the enclosed steps need; it is removed after them."""
+    path = shared_dir(spark, f"{kind}-{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

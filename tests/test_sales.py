@@ -260,3 +260,10 @@ def test_sales_actuals_equal_one_aggregation_on_tables(spark, sf001, odd_dir):
         p = spark.read.parquet(f"{root}/dim_products.parquet")
         inv = spark.read.parquet(f"{root}/fact_inventory_history.parquet")
         _same_rows(sales.run_sales_actuals(spark, root, "2024-07-01"), _actuals_one_aggregation(s, p, inv))
+
+
+def test_list_prices_fill_their_columns_only(spark, sf001):
+    priced = sales.run_sales_actuals(spark, sf001, "2024-07-01", pricing_table="dim_product_pricing")
+    plain = sales.run_sales_actuals(spark, sf001, "2024-07-01")
+    assert priced.count() == plain.count()
+    assert priced.where("amazon_price is not null").count() > 0 == plain.where("amazon_price is not null").count()

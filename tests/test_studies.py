@@ -53,3 +53,17 @@ def test_seed_and_test_fraction_take_effect(spark, sf0001, study, cfg, key):
     (first, n), (reseeded, _), (half, _) = test_side(), test_side(seed=7), test_side(test_fraction=0.5)
     assert first != reseeded and first < half
     assert len(half) == pytest.approx(n / 2, rel=0.2)
+
+
+def test_passing_models_are_removed_and_given_paths_stay(spark, sf0001, scratch):
+    from sparkmart.session import shared_dir
+
+    def models():
+        return [name for name in os.listdir(shared_dir(spark)) if name.startswith("house_price_forest")]
+
+    pairs = house_prices.run_house_price_model_roundtrip(spark, sf0001)
+    assert models() == []
+    assert pairs.where("prediction_fitted = prediction_loaded").count() == pairs.count() > 0
+    given = os.path.join(scratch, "given_model")
+    assert house_prices.run_house_price_batch_scoring(spark, sf0001, given).count() > 0
+    assert sorted(os.listdir(given)) == ["categories", "model"]
