@@ -190,6 +190,20 @@ def test_language_and_scores_of_held_out_texts(spark):
     assert scores[200][1] == 1
 
 
+def test_every_language_is_learned(spark):
+    pick = random.Random(2)
+    letters = {f"l{k:03}": "".join(chr(0x4E00 + 5 * k + i) for i in range(5)) for k in range(203)}
+    text = lambda lang: " ".join("".join(pick.choices(letters[lang], k=4)) for _ in range(12))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(list(letters) * 2)] + [(999, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    want = {i: lang or "und" for i, _, lang in rows}
+    assert {i: x[0] for i, x in collected(identify_language(docs, train_language_model(docs)), "lang_pred").items()} == want
+    few = docs.where("lang < 'l007' or lang is null")
+    whole, parts = (collected(identify_language(few, train_language_model(few, languages_at_once=n)), "lang_pred", "score") for n in (200, 3))
+    assert {i: x[0] for i, x in parts.items()} == {i: x[0] for i, x in whole.items()}
+    assert all(parts[i][1] == pytest.approx(whole[i][1]) for i in whole)
+
+
 def test_empty_tables_and_null_columns(spark):
     empty = spark.createDataFrame([], SCHEMA)
     nulls = spark.createDataFrame([(None,) * 7, (None,) * 7, (1, None, None, None, None, None, None)], SCHEMA)
