@@ -43,6 +43,8 @@ FAMILIES = [
     ("cc-by-sa-{v}", "creative commons", r"creative commons attribution share ?alike {w}(?: international| unported| generic)?", "cc by sa {w}", ("2.0", "2.5", "3.0", "4.0")),
     ("cc-by-nc-{v}", "creative commons", r"creative commons attribution non ?commercial {w}(?: international| unported| generic)?", "cc by nc {w}", ("2.0", "2.5", "3.0", "4.0")),
     ("cc-by-nd-{v}", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s? {w}(?: international| unported| generic)?", "cc by nd {w}", ("2.0", "3.0", "4.0")),
+    ("cc-by-nc-sa-{v}", "creative commons", r"creative commons attribution non ?commercial share ?alike {w}(?: international| unported| generic)?", "cc by nc sa {w}", ("2.0", "2.5", "3.0", "4.0")),
+    ("cc-by-nc-nd-{v}", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s? {w}(?: international| unported| generic)?", "cc by nc nd {w}", ("2.0", "2.5", "3.0", "4.0")),
     ("cc0-{v}", "cc0", r"cc0 {w} universal", "cc0 {w}", ("1.0",)),
     ("gfdl-{v}", "free documentation", r"gnu free documentation license(?: version| v)? ?{w}", "gfdl {w}", ("1.1", "1.2", "1.3")),
     ("bsl-{v}", "boost software", r"boost software license(?: version| v)? ?{w}", "bsl {w}", ("1.0",)),
@@ -65,6 +67,48 @@ FAMILIES = [
     ("mit", "mit license", r"mit license", "mit", ("",)),
 ]
 
+#: Names as running text has them, short, with the version before "license" or with none: label, keyword, pattern,
+#: versions. Names that also mean something else need the word "license" after them.
+NAMES = [
+    ("apache-{v}", "apache", r"(?:apache|asl) ?(?:software )?(?:version |v ?)?{w} licen[cs]ed?", ("1.0", "1.1", "2.0")),
+    ("apache-{v}", "apache license", r"apache license v ?{w}", ("1.0", "1.1", "2.0")),
+    ("gpl-{v}", "gpl", r"(?:gnu )?gpl ?(?:version |v ?)?{w}(?: licen[cs]ed?)?", ("1", "2", "3")),
+    ("gpl", "gpl", r"(?:gnu )?gpl(?: licen[cs]ed?)?", ("",)),
+    ("lgpl-{v}", "lgpl", r"(?:gnu )?lgpl ?(?:version |v ?)?{w}(?: licen[cs]ed?)?", ("2", "2.1", "3")),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: licen[cs]ed?)?", ("",)),
+    ("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public licen[cs]e", ("",)),
+    ("agpl-{v}", "agpl", r"(?:gnu )?agpl ?(?:version |v ?)?{w}(?: licen[cs]ed?)?", ("1", "3")),
+    ("agpl", "agpl", r"(?:gnu )?agpl(?: licen[cs]ed?)?", ("",)),
+    ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e", ("",)),
+    ("mpl-{v}", "mpl", r"mpl ?(?:version |v ?)?{w}(?: licen[cs]ed?)?", ("1.0", "1.1", "2.0")),
+    ("mpl-{v}", "mozilla", r"mozilla (?:public )?{w} licen[cs]e", ("1.0", "1.1", "2.0")),
+    ("mpl", "mozilla public", r"mozilla public licen[cs]e", ("",)),
+    ("epl-{v}", "epl", r"epl ?(?:version |v ?)?{w}(?: licen[cs]ed?)?", ("1.0", "2.0")),
+    ("epl", "eclipse public", r"eclipse public licen[cs]e", ("",)),
+    ("cddl-{v}", "cddl", r"cddl ?(?:version |v ?)?{w}(?: licen[cs]ed?)?", ("1.0", "1.1")),
+    ("cddl", "common development", r"common development and distribution licen[cs]e", ("",)),
+    ("eupl-{v}", "eupl", r"eupl ?(?:version |v ?)?{w}(?: licen[cs]ed?)?", ("1.0", "1.1", "1.2")),
+    ("eupl", "european union", r"european union public licen[cs]e", ("",)),
+    ("gfdl-{v}", "fdl", r"(?:gnu fdl|gfdl) ?(?:version |v ?)?{w}(?: licen[cs]ed?)?", ("1.1", "1.2", "1.3")),
+    ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e", ("",)),
+    ("bsd", "bsd", r"bsd(?: style)? licen[cs]ed?", ("",)),
+    ("bsd-2-clause", "simplified bsd", r"simplified bsd licen[cs]e", ("",)),
+    ("bsd-3-clause", "bsd", r"(?:new|revised|modified) bsd licen[cs]e", ("",)),
+    ("bsd-{v}-clause", "clause bsd", r"{w} clause bsd(?: licen[cs]ed?)?", ("2", "3", "4")),
+    ("mit", "mit licen", r"mit licen(?:[cs]ed|ce)", ("",)),
+    ("mit", "expat", r"expat licen[cs]e", ("",)),
+    ("isc", "isc licen", r"isc licen(?:[cs]ed|ce)", ("",)),
+    ("artistic", "artistic licen", r"artistic licen[cs]e", ("",)),
+    ("bsl", "boost", r"boost (?:software )?licen[cs]e", ("",)),
+    ("ofl", "open font", r"(?:sil )?open font licen[cs]e", ("",)),
+    ("cc0", "cc0", r"cc0(?: licen[cs]ed?)?", ("",)),
+    ("cc-by-{v}", "cc by", r"cc by {w}(?: licen[cs]ed?)?", ("2.0", "2.5", "3.0", "4.0")),
+    ("cc-by", "cc by", r"cc by licen[cs]ed?", ("",)),
+    *((f"cc-by-{kind}{v}", "cc by", f"cc by {kind.replace('-', ' ')}{w}(?: licen[cs]ed?)?", versions)
+      for kind in ("sa", "nc", "nd", "nc-sa", "nc-nd") for v, w, versions in (("-{v}", " {w}", ("2.0", "2.5", "3.0", "4.0")), ("", "", ("",)))),
+    ("cc", "creative commons", r"creative commons licen[cs]ed?", ("",)),
+]
+
 #: Ways a text refers to a license: pattern around its name {n} or identifier {i}, keyword (none: that of the
 #: family), priority, confidence.
 FORMS = [
@@ -109,13 +153,15 @@ class Detection(NamedTuple):
 
 @lru_cache(maxsize=1)
 def license_rules() -> list[Rule]:
-    """All rules, highest priority first: every family and version in every form, then the sentences."""
+    """All rules, highest priority first: sentences, and every name and version in every form it has."""
     found = list(SENTENCES)
-    for label, own_keyword, name, identifier, versions in FAMILIES:
+    for label, own_keyword, name, identifier, versions in [*FAMILIES, *((label, keyword, name, None, versions) for label, keyword, name, versions in NAMES)]:
         for version in versions:
             number = version.removesuffix(".0").replace(".", " ") + "(?: 0)?" * (version.endswith(".0") or version.isdigit())
             for form, keyword, priority, confidence in FORMS:
-                pattern = form.replace("{n}", name).replace("{i}", identifier).replace("{w}", number)
+                if identifier is None and "{i}" in form:
+                    continue
+                pattern = form.replace("{n}", name).replace("{i}", identifier or "").replace("{w}", number)
                 found.append((label.replace("{v}", version), pattern, keyword or own_keyword, priority, confidence))
     rules = [Rule(label, re.compile(rf"(?<![^ ]){pattern}(?![^ ])"), *rest) for label, pattern, *rest in found]
     return sorted(rules, key=lambda rule: -rule.priority)

@@ -148,6 +148,18 @@ def test_licenses(spark):
     assert len(license_rules()) > 200
 
 
+def test_license_names_in_running_text(spark):
+    lines = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0", "CC BY-SA 3.0": "cc-by-sa-3.0", "under CC-BY-NC-ND": "cc-by-nc-nd", "Apache 2.0 license": "apache-2.0",
+        "It is GPLv3 code": "gpl-3", "GNU GPL": "gpl", "LGPL v2.1": "lgpl-2.1", "BSD license": "bsd", "3-clause BSD": "bsd-3-clause", "the new BSD license": "bsd-3-clause",
+        "Mozilla Public License": "mpl", "Mozilla Public License 2.0": "mpl-2.0", "MIT-licensed": "mit", "Apache 2.0 web server, cc by mail": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
+    found = collected(scan_licenses(docs), "labels", "score")
+    assert {line: ",".join(found[i][0]) for i, line in enumerate(lines)} == lines
+    assert all((found[i][1] > 0) == bool(label) for i, label in enumerate(lines.values()))
+
+
 def test_license_detections_contained_in_stronger_ones_go():
     pick = random.Random(5)
     parts = ["licensed under the apache license version 2 0", "apache license", "mit license", "all rights reserved", "gnu general public license version 3",
