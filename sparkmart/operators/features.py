@@ -23,14 +23,14 @@ def category_values(df: DataFrame, col: str) -> list[str]:
 
 
 def one_hot(df: DataFrame, col: str, categories: Sequence[str], drop_first: bool = True) -> DataFrame:
-    """Replace ``col`` by ``<col>_<value>`` 0/1 indicators, one per category in sorted order,
-    the first dropped when ``drop_first``. A NULL category gives NULL indicators; a value outside
+    """Replace ``col`` by ``<col>_<value>`` 0/1 indicators (blanks of a value as underscores), one per
+    category in sorted order, the first dropped when ``drop_first``. A NULL category gives NULL indicators; a value outside
     ``categories`` gives all zeros."""
     cats = sorted(categories)
     if drop_first:
         cats = cats[1:]
     c = F.col(col)
-    dummies = [F.when(c.isNull(), F.lit(None)).otherwise((c == F.lit(v)).cast("int")).alias(f"{col}_{v}") for v in cats]
+    dummies = [F.when(c.isNull(), F.lit(None)).otherwise((c == F.lit(v)).cast("int")).alias(f"{col}_{v.replace(' ', '_')}") for v in cats]
     return df.select(*[x for x in df.columns if x != col], *dummies)
 
 

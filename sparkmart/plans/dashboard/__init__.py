@@ -1,5 +1,6 @@
 """Dashboard extract over a customer / product / date dimensional model."""
 
+from sparkmart.plans.dashboard.forecast import category_forecast, run_category_forecast
 from sparkmart.plans.dashboard.jobs import (
     DEFAULT_END,
     DEFAULT_START,
@@ -20,11 +21,13 @@ __all__ = [
     "DEFAULT_END",
     "DEFAULT_START",
     "TABLES",
+    "category_forecast",
     "customer_dimension",
     "dashboard_extract",
     "date_dimension",
     "internet_sales_vs_forecast",
     "product_dimension",
+    "run_category_forecast",
     "run_customer_dimension",
     "run_dashboard_extract",
     "run_date_dimension",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmart.operators.features import category_values, drop_missing, housing_features, one_hot, shop_features
+from sparkmart.operators.features import drop_missing, housing_features, one_hot, shop_features
 from sparkmart.sources.tables import HOUSING_BLOCKS_SCHEMA, SHOP_DAYS_SCHEMA, scan_with_schema
 
 SHOP_TABLE = "shop_days"
@@ -52,6 +52,8 @@ HOUSING_FEATURES = (
     "bedrooms_per_room",
     "rooms_per_household",
 )
+# Ocean proximities with an indicator; any other has 0 in all of them.
+OCEAN_INDICATORS = ("INLAND", "ISLAND", "NEAR BAY", "NEAR OCEAN")
 HOUSING_LABEL = "median_house_value_log"
 HOUSING_TEST_FRACTION = 0.3
 SPLIT_SEED = 42
@@ -66,9 +68,11 @@ def load_housing(spark: SparkSession, root: str | None) -> DataFrame:
 
 
 def encode_housing(clean: DataFrame, categories: list[str] | None = None) -> DataFrame:
-    """One-hot ocean proximity (first category in sort order dropped) on cleaned rows."""
-    cats = categories if categories is not None else category_values(clean, "ocean_proximity")
-    return one_hot(clean, "ocean_proximity", cats, drop_first=True)
+    """Ocean proximity as indicators: the same four on any table, or those of a model's training
+    ``categories``, the first in sort order dropped."""
+    if categories is None:
+        return one_hot(clean, "ocean_proximity", OCEAN_INDICATORS, drop_first=False)
+    return one_hot(clean, "ocean_proximity", categories, drop_first=True)
 
 
 def prepared_housing(raw: DataFrame, categories: list[str] | None = None) -> DataFrame:

@@ -18,17 +18,29 @@ from sparkmart.plans.fulfillment.jobs import (
     shipment_business_days,
     shipment_details,
 )
+from sparkmart.plans.fulfillment.waiting import (
+    days_to_ship_survival,
+    rolling_shipping_times,
+    run_days_to_ship_survival,
+    run_fulfillment_stream,
+    stream_shipping_days,
+)
 
 __all__ = [
     "FulfillmentConfig",
+    "days_to_ship_survival",
     "fulfillment_report",
     "fulfillment_source_metrics",
     "fulfillment_time_trend",
+    "rolling_shipping_times",
+    "run_days_to_ship_survival",
     "run_fulfillment_report",
     "run_fulfillment_source_metrics",
+    "run_fulfillment_stream",
     "run_fulfillment_time_trend",
     "run_shipment_business_days",
     "run_shipment_details",
     "shipment_business_days",
     "shipment_details",
+    "stream_shipping_days",
 ]

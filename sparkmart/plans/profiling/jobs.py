@@ -64,10 +64,8 @@ def run_ocean_proximity_values(spark: SparkSession, root) -> DataFrame:
 
 
 def run_housing_features(spark: SparkSession, root) -> DataFrame:
-    """The derived housing features per cleaned row, keyed by block id."""
-    return ds.prepared_housing(ds.load_housing(spark, root)).select(
-        "block_id", "median_house_value_log", "housing_median_age_log", "bedrooms_per_room", "rooms_per_household"
-    )
+    """Every cleaned housing row with ocean proximity as indicators and the derived features."""
+    return ds.prepared_housing(ds.load_housing(spark, root))
 
 
 def run_correlation_matrix(spark: SparkSession, root) -> DataFrame:

@@ -16,6 +16,7 @@ from sparkmart.plans.sales.jobs import (
     customer_metrics,
     customer_revenue_measures,
     daily_targets,
+    daily_stock,
     expected_costs,
     expected_revenue,
     grouped_measures,
@@ -73,6 +74,7 @@ __all__ = [
     "customer_metrics",
     "customer_revenue_measures",
     "daily_targets",
+    "daily_stock",
     "expected_costs",
     "expected_revenue",
     "grouped_measures",

@@ -273,6 +273,14 @@ def _with_stock(sales: DataFrame, products: DataFrame, inventory: DataFrame) ->
     return sales.join(products, "item_variation_id", "left").join(snaps, ["master_id", "order_purchased_on"], "left")
 
 
+def daily_stock(inventory: DataFrame) -> DataFrame:
+    """One row per master and day: the sum and the number of its known snapshots, so that sales lines can
+    take their stock without being repeated."""
+    return inventory.groupBy("master_id", F.col("inventory_date").alias("order_purchased_on")).agg(
+        F.sum("daily_total_quantity").alias("stock"), F.count("daily_total_quantity").alias("snapshots")
+    )
+
+
 def stock_measures(mean_stock: Column | None = None, units: Column | None = None) -> dict[str, Column]:
     mean_stock = F.avg("daily_total_quantity") if mean_stock is None else mean_stock
     units = F.sum(F.col("item_quantity_4er") * _p()) if units is None else units
@@ -652,8 +660,9 @@ def sales_actuals(
     """Weekly sales actuals: 24 calendar, product and channel keys with revenue, cost, customer
     and stock measures, for the listed channels from ``start_date`` up to the day before as_of.
 
-    ``pricing`` (product_asin, pricing_date, list_price, list_price_d2c) adds same-day mean list
-    prices; without it the two price columns are NULL.
+    Every sales line counts once, however often its day's stock or price was loaded. Mean stock is over
+    the snapshots of all lines. ``pricing`` (product_asin, pricing_date, list_price, list_price_d2c) adds
+    same-day mean list prices; without it the two price columns are NULL.
     """
     if launches is None:
         launches = launch_dates(sales, products, as_of, cfg)
@@ -663,10 +672,11 @@ def sales_actuals(
         & (F.col("order_purchased_on") < date_literal(parse_as_of(as_of)))
     )
     catalogue = product_group_keys(products)
-    rows = _with_stock(kept, catalogue.select("item_variation_id", "master_id", "product_asin", "product_key"), inventory)
+    rows = kept.join(catalogue.select("item_variation_id", "master_id", "product_asin", "product_key"), "item_variation_id", "left")
+    rows = rows.join(daily_stock(inventory), ["master_id", "order_purchased_on"], "left")
     if pricing is not None:
-        prices = pricing.select(
-            "product_asin", F.col("pricing_date").alias("order_purchased_on"), "list_price", "list_price_d2c"
+        prices = pricing.groupBy("product_asin", F.col("pricing_date").alias("order_purchased_on")).agg(
+            F.max("list_price").alias("list_price"), F.max("list_price_d2c").alias("list_price_d2c")
         )
         rows = rows.join(prices, ["product_asin", "order_purchased_on"], "left")
     g, n = F.col("order_referrer_grouping"), F.col("order_referrer_name")
@@ -679,7 +689,7 @@ def sales_actuals(
         ch.sales_platform_detailed(g).alias("platform_detailed"),
         ch.sales_platform_detailed_country(g, n).alias("platform_detailed_country"),
     )
-    sums = {**stock_measures()}
+    sums = stock_measures(F.try_divide(F.sum("stock"), F.sum("snapshots")).cast("double"))
     if pricing is not None:
         sums["amazon_price"] = F.avg("list_price")
         sums["d2c_price"] = F.avg("list_price_d2c")

@@ -49,7 +49,7 @@ def checked_csv(lines: DataFrame, schema: T.StructType, line: str = "line") -> D
     """
     record, header = rf"\A{','.join([_CELL] * len(schema))}\z", ",".join(schema.names)
     kept = lines.where((F.trim(line) != "") & (F.col(line) != header))
-    cells = [F.nullif(F.trim(F.regexp_replace(F.trim(F.regexp_extract(line, record, i + 1)), '^"|"$', "")), F.lit("")) for i in range(len(schema))]
+    cells = [F.nullif(F.trim(F.regexp_replace(F.trim(F.regexp_extract(line, record, i + 1)), '^"(.*)"$', "$1")), F.lit("")) for i in range(len(schema))]
     kept = kept.withColumn("_cells", F.when(F.col(line).rlike(record), F.array(*cells)))
     values, problem = {}, F.when(F.col("_cells").isNull(), "cells")
     for i, field in enumerate(schema):

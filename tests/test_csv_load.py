@@ -23,6 +23,7 @@ LINES = {
     "1,2,3": (None, None, "cells"),
     "1": (None, None, "cells"),
     '1,"2': (None, None, "cells"),
+    '12",1': (None, None, "a"),
     "1.0,2": (None, None, "a"),
 }
 

@@ -9,7 +9,7 @@ import pytest
 from oracle import dated
 from sparkmart.plans import sql_names
 
-PACKAGES = ("sparkmart.plans.fulfillment", "sparkmart.plans.lead_times", "sparkmart.plans.sales", "sparkmart.plans.profiling", "sparkmart.plans.reviews", "sparkmart.plans.dashboard")
+PACKAGES = ("sparkmart.plans.fulfillment", "sparkmart.plans.lead_times", "sparkmart.plans.sales", "sparkmart.plans.profiling", "sparkmart.plans.reviews", "sparkmart.plans.dashboard", "sparkmart.plans.pricing", "sparkmart.plans.customers", "sparkmart.plans.stock")
 
 
 def _plan(df) -> str:

@@ -50,6 +50,18 @@ def test_correlation_matrix_is_symmetric_with_unit_diagonal(spark, sf001):
             assert r == 1.0
 
 
+def test_housing_columns_do_not_follow_the_data(spark, sf001, scratch):
+    """The same columns with and without islands, in the rows and in their correlations."""
+    root = os.path.join(scratch, "no_islands")
+    blocks = spark.read.parquet(f"{sf001}/housing_blocks.parquet")
+    blocks.where("ocean_proximity <> 'ISLAND'").write.mode("overwrite").parquet(f"{root}/housing_blocks.parquet")
+    columns = profiling.run_housing_features(spark, sf001).columns
+    assert len(columns) == 18 and profiling.run_housing_features(spark, root).columns == columns
+    m = {(r.a, r.b): r.r for r in profiling.run_correlation_matrix(spark, root).collect()}
+    assert m.keys() == {(a, b) for a in columns[1:] for b in columns[1:]}
+    assert m["ocean_proximity_ISLAND", "latitude"] is None and m["ocean_proximity_NEAR_BAY", "latitude"] is not None
+
+
 def test_correlation_matches_numpy_on_complete_pairs(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=200)

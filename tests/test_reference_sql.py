@@ -17,6 +17,9 @@ PACKAGES = (
     "sparkmart.plans.profiling",
     "sparkmart.plans.reviews",
     "sparkmart.plans.dashboard",
+    "sparkmart.plans.pricing",
+    "sparkmart.plans.customers",
+    "sparkmart.plans.stock",
 )
 ORDERED = {"fulfillment_report"}
 

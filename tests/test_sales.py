@@ -155,14 +155,7 @@ def test_sales_actuals_match_item_level_measures(spark, sf001):
         & (F.col("order_purchased_on") >= "2021-04-01")
         & (F.col("order_purchased_on") < "2024-07-01")
     )
-    p = spark.read.parquet(f"{sf001}/dim_products.parquet")
-    inv = spark.read.parquet(f"{sf001}/fact_inventory_history.parquet")
-    # each line repeats once per same-day stock snapshot of its master
-    reps = (
-        s.join(p.select("item_variation_id", "master_id"), "item_variation_id", "left")
-        .join(inv.withColumnRenamed("inventory_date", "order_purchased_on"), ["master_id", "order_purchased_on"], "left")
-    )
-    item = sales.expected_revenue(reps).agg(F.sum("gross_revenue"), F.sum("items_sold")).first()
+    item = sales.expected_revenue(s).agg(F.sum("gross_revenue"), F.sum("items_sold")).first()
     assert actual[0] == item[0] and actual[1] == item[1]
 
 
@@ -181,7 +174,7 @@ def _actuals_one_aggregation(s, p, inv, cfg=sales.SalesConfig()):
         "item_variation_id", "product_type", "category_level_1", "product_corner_type", "product_title_quantity",
         "product_title", F.col("quantity").alias("product_size_quantity"), "master_id", "product_asin",
     )
-    snaps = inv.select("master_id", F.col("inventory_date").alias("order_purchased_on"), "daily_total_quantity")
+    snaps = sales.daily_stock(inv)
     g, n = F.col("order_referrer_grouping"), F.col("order_referrer_name")
     rows = kept.join(dp, "item_variation_id", "left").join(snaps, ["master_id", "order_purchased_on"], "left").select(
         "*",
@@ -201,7 +194,7 @@ def _actuals_one_aggregation(s, p, inv, cfg=sales.SalesConfig()):
         "channel_NC": F.count_distinct(F.when(new_channel, F.col("customer_surrogate_key"))),
     }
     m = {
-        **sales.stock_measures(),
+        **sales.stock_measures(F.try_divide(F.sum("stock"), F.sum("snapshots")).cast("double")),
         **sales.revenue_measures(cfg),
         **sales.customer_revenue_measures(),
         **sales.cost_measures(),
@@ -266,4 +259,5 @@ def test_list_prices_fill_their_columns_only(spark, sf001):
     priced = sales.run_sales_actuals(spark, sf001, "2024-07-01", pricing_table="dim_product_pricing")
     plain = sales.run_sales_actuals(spark, sf001, "2024-07-01")
     assert priced.count() == plain.count()
+    assert priced.agg(F.sum("gross_revenue")).first() == plain.agg(F.sum("gross_revenue")).first()
     assert priced.where("amazon_price is not null").count() > 0 == plain.where("amazon_price is not null").count()
