@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
-_WORD = (1 << 64) - 1
 
 #: Bytes of white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
@@ -40,39 +39,72 @@ def random_words(n: int, seed: int) -> np.ndarray:
     return mix((np.arange(1, n + 1, dtype=np.uint64) + np.uint64(seed << 32)) * np.uint64(0x9E3779B97F4A7C15))
 
 
+#: Numbers handled at once, so that they stay in the processor's cache.
+_STEP = 1 << 14
+_PRIME = np.uint64((1 << 31) - 1)
 _POWERS: dict[int, np.ndarray] = {}
 
 
+def _fold(x: np.ndarray) -> np.ndarray:
+    """Change x to smaller numbers with the same remainder by the prime: sum of its low 31 bits and the rest."""
+    high = x >> np.uint64(31)
+    x &= _PRIME
+    x += high
+    return x
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 to base**(n-1) modulo 2**64; the longest list so far of each base is kept."""
-    known = _POWERS.get(base)
-    if known is None or len(known) < n:
-        steps = np.full(n + n // 8 + 1, base & _WORD, dtype=np.uint64)
-        steps[0] = 1
-        known = _POWERS[base] = np.cumprod(steps, dtype=np.uint64)
+    """base**0 to base**(n-1) modulo the prime; the longest list so far of each base is kept."""
+    known = _POWERS.get(base, np.ones(1, dtype=np.uint64))
+    while len(known) < n:
+        known = np.concatenate([known, known * np.uint64(pow(base, len(known), int(_PRIME))) % _PRIME])
+    _POWERS[base] = known
     return known[:n]
 
 
 class RangeHash:
-    """Hashes of any ranges of a sequence of 64-bit values, equal for equal content at any place."""
+    """Hashes of any ranges of a sequence of 64-bit values, equal for equal content at any place.
+
+    Two polynomials modulo a prime, each over half of the bits and with a base of its own. Modulo a power of
+    two, some patterned sequences would collide whatever the base.
+    """
 
     def __init__(self, values: np.ndarray, seed: int = 1):
-        self.base = int(random_words(1, 77 + seed)[0]) | 1
-        self.inverse = pow(self.base, -1, 1 << 64)
-        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * powers(self.base, len(values)), dtype=np.uint64, out=self.sums[1:])
+        bases = [int(x) % (int(_PRIME) - 2) + 2 for x in random_words(2, 77 + seed)]
+        self.inverses = [pow(base, -1, int(_PRIME)) for base in bases]
+        self.sums = [np.zeros(len(values) + 1, dtype=np.uint64) for _ in bases]
+        for base, sums, shift in zip(bases, self.sums, (np.uint64(0), np.uint64(33)), strict=True):
+            factors = powers(base, len(values))
+            for i in range(0, len(values), _STEP):
+                sums[i + 1 : i + 1 + _STEP] = _fold((values[i : i + _STEP] >> shift & _PRIME) * factors[i : i + _STEP])
+            np.cumsum(sums, out=sums)
+
+    def _joined(self, first: slice | np.ndarray, last: slice | np.ndarray, lengths: np.ndarray | np.uint64) -> np.ndarray:
+        halves = []
+        for sums, inverse in zip(self.sums, self.inverses, strict=True):
+            half = _fold(sums[last] - sums[first])
+            half *= powers(inverse, len(sums))[first]
+            half = _fold(_fold(half))
+            half -= (half >= _PRIME) * _PRIME
+            halves.append(half)
+        halves[0] <<= np.uint64(32)
+        halves[0] |= halves[1]
+        halves[0] += lengths * np.uint64(0x9E3779B97F4A7C15)
+        return mix(halves[0])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        raw = (self.sums[ends] - self.sums[starts]) * powers(self.inverse, len(self.sums))[starts]
-        return mix(raw + (ends - starts).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        return self._joined(starts, ends, (ends - starts).astype(np.uint64))
 
     def windows(self, width: int) -> np.ndarray:
         """Hash of the window of that width at every start."""
-        n = len(self.sums) - width
+        n = len(self.sums[0]) - width
         if n <= 0:
             return np.zeros(0, dtype=np.uint64)
-        raw = (self.sums[width:] - self.sums[:n]) * powers(self.inverse, n)
-        return mix(raw + np.uint64(width * 0x9E3779B97F4A7C15 & _WORD))
+        found = np.empty(n, dtype=np.uint64)
+        for i in range(0, n, _STEP):
+            j = min(i + _STEP, n)
+            found[i:j] = self._joined(slice(i, j), slice(i + width, j + width), np.array([width], dtype=np.uint64))
+        return found
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

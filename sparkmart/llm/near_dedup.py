@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm.blocks import SPACE, RangeHash, Words, mix, random_words, text_blocks
 from sparkmart.llm.components import connected_components
+from sparkmart.llm.meetings import meeting_blocks
 from sparkmart.llm.staging import staged
 
 BITS = 512
@@ -143,17 +144,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def links_between_groups(inside: DataFrame, known: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, limit: int, block: int) -> DataFrame:
     """Links (a, b) that still join different components of `known` within a band bucket.
 
-    Buckets of one component need nothing more. The others are cut into blocks, every two of which meet in
-    one task. There, documents whose sketches come close to one of another component are picked out, and
-    then joined by confirmed links, most similar pairs first, until no pair of different components is left.
+    Documents of different components meet in blocks. There, those whose sketches come close to one of another
+    component are picked out, and then joined by confirmed links, most similar pairs first, until no pair of
+    different components is left.
     """
     kind = inside.schema["id"].dataType.simpleString()
-    labelled = staged(inside.join(known, "id", "left").select("key", "id", "members", F.coalesce("component", "id").alias("component")))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    parts = F.ceil(F.col("members") / block).cast("int")
-    own = F.pmod(F.xxhash64("id"), parts).cast("int")
-    placed = labelled.join(mixed, "key", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    placed = placed.join(sketches, "id").select(F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other")).alias("key"), "id", "component", "sketch")
+    labelled = staged(inside.join(known, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"), F.lit(1).alias("weight")))
+    placed = meeting_blocks(labelled, block).select(F.col("block").alias("key"), "id", "component").distinct().join(sketches, "id").select("key", "id", "component", "sketch")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "key"):
@@ -182,7 +179,7 @@ def links_between_groups(inside: DataFrame, known: DataFrame, sketches: DataFram
                 yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in links]), pa.array([x for _, x in links])], names=["a", "b"])
 
     by_key = lambda df: df.repartition("key").sortWithinPartitions("key", "id")
-    picked = by_key(placed.distinct()).mapInArrow(pick, f"key bigint, id {kind}, component {kind}, sketch array<bigint>").distinct()
+    picked = by_key(placed).mapInArrow(pick, f"key bigint, id {kind}, component {kind}, sketch array<bigint>").distinct()
     return by_key(picked.join(sets, "id").select("key", "id", "component", "sketch", "items")).mapInArrow(connect, f"a {kind}, b {kind}")
 
 
@@ -204,7 +201,7 @@ def near_groups(
 
     members = sketches.select("id", F.explode("keys").alias("key"))
     hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    inside = staged(members.join(hubs, "key"))
+    inside = staged(members.join(hubs.select("key", "hub"), "key"))
     sets = staged(full_sets(columns.join(inside.select("id").distinct(), "id", "left_semi"), width))
 
     sketches = sketches.select("id", "sketch")

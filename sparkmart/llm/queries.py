@@ -13,6 +13,7 @@ from sparkmart.llm.licenses import scan_licenses
 from sparkmart.llm.line_dedup import drop_repeated_lines
 from sparkmart.llm.mixing import mix_sources
 from sparkmart.llm.near_dedup import near_groups
+from sparkmart.llm.ngram_join import jaccard_groups
 from sparkmart.llm.phrase_repeats import remove_repeated_phrases
 from sparkmart.llm.suffix_tree_lm import score_texts
 from sparkmart.sources.tables import scan_table
@@ -93,3 +94,8 @@ def run_repeated_phrases(spark: SparkSession, root: str) -> DataFrame:
     return remove_repeated_phrases(scan_table(spark, root, "documents")).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def run_ngram_join(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by an n-gram overlap of 80% of their union."""
+    return jaccard_groups(scan_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")

@@ -17,6 +17,7 @@ from sparkmart.llm.licenses import detect, license_rules, scan_licenses
 from sparkmart.llm.line_dedup import drop_repeated_lines
 from sparkmart.llm.mixing import mix_sources
 from sparkmart.llm.near_dedup import near_groups
+from sparkmart.llm.ngram_join import jaccard_groups
 from sparkmart.llm.phrase_repeats import remove_repeated_phrases
 from sparkmart.llm.suffix_tree_lm import score_texts
 
@@ -70,19 +71,60 @@ def test_misra_gries_keeps_frequent_values():
     assert counts == {"a": 48, "b": 1}
 
 
-def test_near_groups(docs, rows):
+def linked_groups(texts, percent):
+    """Number of shingles and smallest linked id of every text, by comparing all pairs of different sets."""
     sets = {}
-    for i, text in texts_of(rows):
+    for i, text in texts:
         words = WORD.findall(small(text))
-        sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-    group = {i: i for i in sets}
-    for a in sets:
-        for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+        sets[i] = frozenset(tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()
+    first = {}
+    for i, s in sets.items():
+        first.setdefault(s, i)
+    group = {i: i for i in first.values()}
+    for a in group:
+        for b in group:
+            x, y = sets[a], sets[b]
+            if b < a and x and y and group[a] != group[b] and 100 * len(x & y) >= percent * len(x | y):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    want = {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
-    assert collected(near_groups(docs, block=7), "n_shingles", "component_id", "kept") == want
+    return {i: (len(s), group[first[s]] if s else i) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("groups_of,percent", [(near_groups, 75), (jaccard_groups, 80)])
+def test_linked_documents(docs, rows, groups_of, percent):
+    want = linked_groups(texts_of(rows), percent)
+    for block in (7, 1000):
+        assert collected(groups_of(docs, block=block), "n_shingles", "component_id") == want
+    assert collected(near_groups(docs), "kept") == {i: (i == c,) for i, (_, c) in linked_groups(texts_of(rows), 75).items()}
+
+
+@pytest.mark.parametrize("groups_of,percent", [(near_groups, 75), (jaccard_groups, 80)])
+def test_large_groups_of_near_copies(spark, groups_of, percent):
+    """Hundreds of copies of one text with up to four words changed, others with far more, and texts that share a passage."""
+    pick = random.Random(11)
+    word = lambda: "".join(pick.choices("abcdefgh", k=5))
+    base, passage = [word() for _ in range(100)], [word() for _ in range(40)]
+    texts = []
+    for i in range(700):
+        words = list(base) if i % 7 else [word() for _ in range(30)] + passage + [word() for _ in range(pick.randrange(9))]
+        for _ in range(pick.randrange(5) if i % 10 else 12):
+            words[pick.randrange(len(words))] = word()
+        texts.append((i, " ".join(words)))
+    found = collected(groups_of(spark.createDataFrame(texts, "doc_id bigint, text string").repartition(4), block=40), "n_shingles", "component_id")
+    assert found == linked_groups(texts, percent)
+
+
+def test_patterned_texts_differ(spark):
+    """Two texts of 1,024 letters in which each half is the inverse of the other at every doubling."""
+    a = "a"
+    for _ in range(10):
+        a += a.translate(str.maketrans("ab", "ba"))
+    b = a.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, a), (2, b), (3, f"{a}\n{a}"), (4, " ".join([a] * 20)), (5, " ".join([b] * 20))], "doc_id bigint, text string")
+    assert [r["component_id"] for r in near_groups(docs).orderBy("id").collect()] == [1, 2, 3, 4, 5]
+    assert {r["id"]: r["n_dropped"] for r in drop_repeated_lines(docs).collect()} == {1: 0, 2: 0, 3: 2, 4: 0, 5: 0}
+    assert {r["n_removed"] for r in remove_repeated_phrases(docs).collect()} == {0}
+    assert {r["id"]: r["n_known"] for r in score_texts(docs, docs.where("doc_id = 1")).collect()} == {1: 2, 2: 1, 3: 3, 4: 21, 5: 1}
 
 
 def test_components_of_a_chain(spark):
@@ -219,7 +261,7 @@ def test_every_language_is_learned(spark):
 def test_empty_tables_and_null_columns(spark):
     empty = spark.createDataFrame([], SCHEMA)
     nulls = spark.createDataFrame([(None,) * 7, (None,) * 7, (1, None, None, None, None, None, None)], SCHEMA)
-    operators = [exact_groups, near_groups, remove_repeated_bytes, remove_repeated_phrases, drop_repeated_lines, scan_licenses, mix_sources,
+    operators = [exact_groups, near_groups, jaccard_groups, remove_repeated_bytes, remove_repeated_phrases, drop_repeated_lines, scan_licenses, mix_sources,
                  lambda d: score_texts(d, d), lambda d: identify_language(d, train_language_model(d)), lambda d: find_passages(d, d, item_col="doc_id")]
     for operator in operators:
         assert operator(empty).count() == 0
