@@ -9,12 +9,14 @@ from sparkmart.llm.byte_repeats import remove_repeated_bytes
 from sparkmart.llm.decontamination import find_passages
 from sparkmart.llm.exact_dedup import exact_groups
 from sparkmart.llm.language_id import identify_language, train_language_model
+from sparkmart.llm.lexical_search import search
 from sparkmart.llm.licenses import scan_licenses
 from sparkmart.llm.line_dedup import drop_repeated_lines
 from sparkmart.llm.mixing import mix_sources
 from sparkmart.llm.near_dedup import near_groups
 from sparkmart.llm.ngram_join import jaccard_groups
 from sparkmart.llm.phrase_repeats import remove_repeated_phrases
+from sparkmart.llm.source_divergence import audit_sources
 from sparkmart.llm.suffix_tree_lm import score_texts
 from sparkmart.sources.tables import scan_table
 
@@ -99,3 +101,14 @@ def run_repeated_phrases(spark: SparkSession, root: str) -> DataFrame:
 def run_ngram_join(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by an n-gram overlap of 80% of their union."""
     return jaccard_groups(scan_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def run_lexical_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    found = search(scan_table(spark, root, "documents"), scan_table(spark, root, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def run_source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ from each other and from the language."""
+    return audit_sources(scan_table(spark, root, "documents"))
