@@ -30,11 +30,11 @@ def normal_words(text: bytes) -> list[bytes]:
     return text.translate(NORMAL).split()
 
 
-def window_patterns(items: list[tuple[str, str | None]], width: int) -> dict[str, tuple[int, list[str]]]:
+def window_patterns(items: list[tuple[str | None, str]], width: int) -> dict[str, tuple[int, list[str | None]]]:
     """Each window as text between blanks: how many words it has, and the items that hold it."""
-    found: dict[str, tuple[int, list[str]]] = {}
+    found: dict[str, tuple[int, list[str | None]]] = {}
     for item, text in items:
-        words = [w.decode("latin-1") for w in normal_words((text or "").encode())]
+        words = [w.decode("latin-1") for w in normal_words(text.encode())]
         for i in range(max(1, len(words) - width + 1) if words else 0):
             window = words[i : i + width]
             found.setdefault(f" {' '.join(window)} ", (len(window), []))[1].append(item)
@@ -49,16 +49,16 @@ def find_passages(
 
     `items` are the distinct ids whose windows occur; `spans` are the hit passages as byte ranges of the
     original text. An item shorter than `width` words is one window; one without words has none. A null
-    text has no words. A benchmark too large for one automaton of `words_per_automaton` words is dealt
+    text has no words. Items without an id are searched for like all others, but not listed. A benchmark too large for one automaton of `words_per_automaton` words is dealt
     over several, and documents pass through them one after the other.
     """
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where("item is not null").distinct()
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
     n_words = items.agg(F.coalesce(F.sum(F.regexp_count("text", F.lit(WORD))), F.lit(0))).first()[0]
     shards = int(n_words // words_per_automaton) + 1
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     for shard in range(shards):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard)
-        patterns = window_patterns(sorted((r["item"], r["text"]) for r in part.collect()), width)
+        patterns = window_patterns([(r["item"], r["text"]) for r in part.collect()], width)
         shared = docs.sparkSession.sparkContext.broadcast(patterns)
         columns = ["id"] if shard == shards - 1 else ["id", "text"]
         kept = ", ".join(f"`{c}` {found.schema[c].dataType.simpleString()}" for c in columns)
@@ -82,9 +82,9 @@ def _scanner(shared, columns: list[str]):
                 words = normal_words(text)
                 line = f" {b' '.join(words).decode('latin-1')} "
                 hits = [(end, n, held) for end, (n, held) in automaton.iter(line)] if patterns else []
-                items = {item for _, _, held in hits for item in held} | set(earlier[i] if earlier else ())
+                items = {item for _, _, held in hits for item in held if item is not None} | set(earlier[i] if earlier else ())
                 ranges = np.zeros((0, 2), dtype=np.int64)
-                if items:
+                if hits or (spans and spans[i]):
                     places = np.array([m.span() for m in _WORD.finditer(text)])
                     blanks = np.flatnonzero(np.frombuffer(line.encode("latin-1"), dtype=np.uint8) == 0x20)
                     lasts = np.searchsorted(blanks, np.array([end for end, _, _ in hits], dtype=int))

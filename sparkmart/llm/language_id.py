@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkmart.llm.staging import staged
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # also matches other numbers such as ½
 _GAP = "  "
 _CHARS = 1 << 19
 
@@ -36,6 +36,10 @@ class LanguageModel:
     orders: tuple[int, ...]
 
 
+def has_letter(text: str | None) -> bool:
+    return any(m[0].isalpha() for m in _LETTER.finditer(text or ""))
+
+
 def _blocks(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of texts in small letters: first and last index, code points, and n + 1 offsets."""
     low = [(t or "").lower() + _GAP for t in texts]
@@ -127,7 +131,7 @@ def _better(found: DataFrame, shared: Broadcast[np.ndarray], languages: list[str
                     for k, row in enumerate(log_probs):
                         sums = np.concatenate([[0.0], np.cumsum(row[at], dtype=np.float64)])
                         scores[i:j, k] += sums[ends[1:]] - sums[ends[:-1]]
-            known = np.array([t is not None and bool(_LETTER.search(t)) for t in texts], dtype=bool)
+            known = np.array([has_letter(t) for t in texts], dtype=bool)
             before, odds = (batch.column(c).to_numpy() for c in ("best", "odds"))
             top = scores.max(axis=1)
             best = np.maximum(before, top)

@@ -181,6 +181,19 @@ def test_benchmark_passages(spark, docs, rows, words_per_automaton):
     assert by_id[1]["n_hit"] == 0 and by_id[3]["n_hit"] == 12
 
 
+def test_benchmark_items_without_id_or_text(spark):
+    """Their words are hit, but they are not listed; an id may stand once with a text and once without."""
+    docs = spark.createDataFrame([(1, "one two, three"), (2, "Four five"), (3, "six")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(None, "two three"), ("b", None), ("b", "four"), (None, None), ("a", "FOUR!")], "item_id string, text string")
+    for words in (50_000, 1):
+        assert collected(find_passages(docs, benchmark, words_per_automaton=words), "n_hit", "items") == {1: (2, []), 2: (1, ["a", "b"]), 3: (0, [])}
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(1, "plain words", "en"), (2, "½ ² ⅷ 12", None), (3, "12 é", None)], "doc_id bigint, text string, lang string")
+    assert collected(identify_language(docs, train_language_model(docs)), "lang_pred") == {1: ("en",), 2: ("und",), 3: ("en",)}
+
+
 def test_licenses(spark):
     texts = [(1, "Released under the MIT License."), (2, "SPDX-License-Identifier: Apache-2.0"), (3, None), (4, "a smit license"),
              (5, "GNU General Public License version 3, or the Apache License, Version 2.0. Apache license")]
@@ -277,3 +290,24 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, docs, rows, scratch):
     kept = {r["doc_id"]: r for r in out.collect()}
     assert kept
     assert len({r["text"] for r in kept.values()}) == len(kept)
+
+
+def test_pipeline_removes_exactly_the_rejected_rows(spark, scratch):
+    """Copies, near copies, texts without letters and a benchmark passage, each also in rows without an id."""
+    pick = random.Random(8)
+    text = lambda: " ".join("".join(pick.choices("abcdefgh", k=5)) for _ in range(60))
+    base, leaked, clean, other = text(), text(), text(), text()
+    rows = [(1, base), (2, base + " end"), (3, base), (None, f"so {leaked}"), (None, clean), (6, leaked), (6, other), (None, "½ 12"), (8, None), (9, "...")]
+    rows = [(i, t, "xx" if i == 1 else None, "s", "r", "i", 1) for i, t in rows]
+    folder = f"{scratch}/odd_corpus"
+    spark.createDataFrame(rows, SCHEMA).write.mode("overwrite").parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(None, leaked)], "item_id bigint, text string").write.mode("overwrite").parquet(f"{folder}/benchmark.parquet")
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in corpus_pipeline.run(spark, folder).collect())
+    assert kept == [(0, clean), (2, base + " end"), (6, other)]
+
+
+def test_only_wanted_languages_go_on(spark):
+    rows = [(i, ("abc bca cab " if i % 2 else "xyz zyx yxz ") * 5 + str(i), "ab" if i % 2 else "xy") for i in range(20)]
+    docs = spark.createDataFrame([(*r, None, None, None, None) for r in rows], SCHEMA)
+    assert {r["doc_id"] % 2 for r in corpus_pipeline.known_language(spark, docs, "", ["ab"]).collect()} == {1}
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 20
