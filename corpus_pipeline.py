@@ -7,23 +7,27 @@ last one adds how many words the mix takes of each. `run` applies them to a tabl
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.llm.decontamination import find_passages
 from sparkmart.llm.exact_dedup import drop_copies
-from sparkmart.llm.language_id import UNKNOWN, identify_language, train_language_model
+from sparkmart.llm.language_id import identify_language, train_language_model
 from sparkmart.llm.mixing import mix_sources
 from sparkmart.llm.near_dedup import drop_near_copies
 from sparkmart.session import shared_dir
 from sparkmart.sources.tables import scan_table
 
+TEXT_KEY = "text_sha256"
 
-def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in a language learned from the labelled ones; texts that are null or have no letter go."""
-    found = identify_language(docs, train_language_model(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+
+def known_language(spark: SparkSession, docs: DataFrame, tables: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Documents whose predicted language is one of `languages`, by default any learned from the labelled ones; texts
+    that are null or have no letter go."""
+    model = train_language_model(docs)
+    return _without(docs, lambda texts: identify_language(texts, model, id_col=TEXT_KEY).where(~F.col("lang_pred").isin(*(languages or model.languages))))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -38,7 +42,8 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without a passage of any benchmark item."""
-    return _without(docs, find_passages(docs, scan_table(spark, tables, "benchmark")).where("n_hit > 0"))
+    benchmark = scan_table(spark, tables, "benchmark")
+    return _without(docs, lambda texts: find_passages(texts, benchmark, id_col=TEXT_KEY).where("n_hit > 0"))
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -48,8 +53,12 @@ def training_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
     return docs.join(taken, docs["doc_id"].eqNullSafe(taken["id"])).select(*(docs[c] for c in docs.columns), "mix_words")
 
 
-def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    return docs.join(found.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Documents whose text is not rejected. Such a decision depends on the text alone, so a hash of it names the
+    texts to go, and documents without an id or with the same one are told apart. Null counts as empty."""
+    key = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    gone = rejected(docs.select(key.alias(TEXT_KEY), "text")).select(F.col("id").alias(TEXT_KEY)).distinct()
+    return docs.join(gone, key == gone[TEXT_KEY], "left_anti").select(docs.columns)
 
 
 STAGES = [
