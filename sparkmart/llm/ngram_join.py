@@ -1,8 +1,8 @@
 """Jaccard join of documents on their n-grams as a blocked sparse matrix product.
 
 The matrix of documents by n-grams times its transpose holds the overlap of every two documents. Only blocks
-that can hold a link are computed: documents of similar content share one of their rarest n-grams, so the
-rows of a block are documents that meet there. Within a block the product runs over slices of columns, and
+that can hold a link are computed. A document with many n-grams of its own links to nothing and is left out. The
+others meet where they share one of their rarest n-grams, and documents that meet are the rows of a block. Within a block the product runs over slices of columns, and
 pairs whose overlap can't reach the bound that their sizes set any more are discarded on the way.
 """
 
@@ -24,6 +24,10 @@ from sparkmart.llm.staging import staged
 
 #: Counters that n-grams share to tell how frequent they are.
 COUNTERS = 1 << 18
+#: Percent of a document's n-grams that are looked at beyond those it can have for itself.
+_MORE = 15
+#: Places of the bitmap that tells which documents are candidates.
+_SLOTS = 1 << 25
 _COLUMNS = 2048
 
 
@@ -87,20 +91,63 @@ def _frequency_levels(slots: DataFrame) -> np.ndarray:
     return levels
 
 
-def _rarest(docs: DataFrame, width: int, percent: int, shared: Broadcast[np.ndarray]) -> DataFrame:
-    """(id, keys): so many of each document's rarest n-grams that it shares one with every document it links to."""
+def rarest(items: np.ndarray, levels: np.ndarray, count: int) -> np.ndarray:
+    """The first n-grams of a set in an order of all n-grams that has frequent ones at its end."""
+    return items[np.argsort(levels[(items % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")[:count]].view(np.int64)
+
+
+def _unshared(docs: DataFrame, width: int, percent: int, shared: Broadcast[np.ndarray]) -> DataFrame:
+    """(sum1, unshared): how many of the rarest n-grams of a set, named by its first sum, stand in no other set.
+
+    Somewhat more of them are looked at than a linked document can have for itself.
+    """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = shared.value
-        for batch, data, offsets in text_blocks(batches):
-            keys = []
-            for s in shingle_sets(data, offsets, width):
-                rare_first = np.argsort(levels[(s % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")
-                keys.append(s[rare_first[: len(s) + percent * -len(s) // 100 + 1]].view(np.int64) if len(s) else s.view(np.int64))
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(k) for k in keys]), pa.int32()), pa.array(np.concatenate(keys)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], names=["id", "keys"])
+        salt = random_words(2, 6)[0]
+        for _, data, offsets in text_blocks(batches):
+            sets = shingle_sets(data, offsets, width)
+            keys = [rarest(s, shared.value, len(s) * (100 - percent) // 100 - len(s) * -_MORE // 100) for s in sets]
+            names = np.array([mix(s + salt).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
+            rows = np.unique(np.stack([np.concatenate(keys), np.repeat(names, [len(k) for k in keys])], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1])], names=["key", "name"])
+
+    per_key = docs.mapInArrow(pick, "key bigint, name bigint").groupBy("key").agg(F.min("name").alias("sum1"), F.max("name").alias("last"))
+    return per_key.where("sum1 = last").groupBy("sum1").agg(F.count("*").alias("unshared"))
+
+
+def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(id, items, own) of the wanted documents (id, own). A bitmap of fixed size keeps most of the others from being
+    read and moved."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(_SLOTS))
+    parts = wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    bits = np.zeros(_SLOTS // 8 + 4096, dtype=np.uint8)
+    for r in parts.collect():
+        # Buckets are numbered from 1, slot 0 alone from 0.
+        bits[r["part"] * 4096 : (r["part"] + 1) * 4096] = np.frombuffer(r["bits"], dtype=np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part, place = (batch.column(c).to_numpy() for c in ("part", "place"))
+            yield batch.select(["id", "text"]).filter(pa.array((shared.value[part * 4096 + place // 8] >> (place % 8) & 1).astype(bool)))
+
+    placed = docs.withColumn("slot", slot).select("id", "text", F.bitmap_bucket_number("slot").alias("part"), F.bitmap_bit_position("slot").alias("place"))
+    chosen = placed.where("id is not null").mapInArrow(choose, "id bigint, text string")
+    return full_sets(chosen, width).join(wanted, "id")
+
+
+def _meetings(sets: DataFrame, shared: Broadcast[np.ndarray]) -> DataFrame:
+    """(key, id, weight) for the `own` + 1 rarest n-grams of each set, one of which any two linked sets share."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in batch.column("items")]
+            keys = [rarest(x, shared.value, own + 1) for x, own in zip(items, batch.column("own").to_pylist(), strict=True)]
+            sizes = [len(k) for k in keys]
+            weights = np.repeat(1 + np.array([len(x) for x in items], dtype=np.int64) // (1 << 14), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), batch.column("id").take(pa.array(np.repeat(np.arange(len(keys)), sizes))), pa.array(weights)], names=["key", "id", "weight"])
 
-    return docs.mapInArrow(pick, "id bigint, keys array<bigint>")
+    return sets.mapInArrow(pick, "key bigint, id bigint, weight bigint")
 
 
 def _linked(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -136,11 +183,14 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct = staged(signed.where("n > 0 and id is not null").groupBy("sum1", "sum2", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(summaries.where("slot is not null")))
 
-    keys = _rarest(columns.where("id is not null"), width, percent, levels).join(distinct.select(F.col("first").alias("id"), "n"), "id")
-    members = staged(keys.select(F.explode("keys").alias("key"), "id", (1 + F.col("n") / (1 << 14)).cast("int").alias("weight")))
+    # A linked document has at most this many n-grams for itself.
+    own = F.floor(F.col("n") * (100 - percent) / 100).cast("int")
+    candidates = distinct.join(_unshared(columns.where("id is not null"), width, percent, levels), "sum1", "left").select(F.col("first").alias("id"), own.alias("own"), "unshared")
+    candidates = staged(candidates.where(F.coalesce("unshared", F.lit(0)) <= F.col("own")).select("id", "own"))
+    sets = staged(_sets_of(columns, candidates, width))
+    members = staged(_meetings(sets, levels))
     hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1").select("key", "hub")
     met = staged(members.join(hubs, "key").select(F.col("hub").alias("key"), "id", "weight").distinct())
-    sets = staged(full_sets(columns.join(met.select("id").distinct(), "id", "left_semi"), width))
 
     parts = met.groupBy("key").agg(F.ceil(F.sum("weight") / block).alias("parts"))
     dealt = met.where("id <> key").join(parts, "key").select(F.xxhash64("key", F.pmod(F.xxhash64("id"), "parts")).alias("block"), "id")
