@@ -68,7 +68,7 @@ FAMILIES = [
 ]
 
 #: Names as running text has them, short, with the version before "license" or with none: label, keyword, pattern,
-#: versions. Names that also mean something else need the word "license" after them.
+#: versions. Names that also mean something else need the word "license" after them or "under" before them.
 NAMES = [
     ("apache-{v}", "apache", r"(?:apache|asl) ?(?:software )?(?:version |v ?)?{w} licen[cs]ed?", ("1.0", "1.1", "2.0")),
     ("apache-{v}", "apache license", r"apache license v ?{w}", ("1.0", "1.1", "2.0")),
@@ -80,10 +80,10 @@ NAMES = [
     ("agpl-{v}", "agpl", r"(?:gnu )?agpl ?(?:version |v ?)?{w}(?: licen[cs]ed?)?", ("1", "3")),
     ("agpl", "agpl", r"(?:gnu )?agpl(?: licen[cs]ed?)?", ("",)),
     ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e", ("",)),
-    ("mpl-{v}", "mpl", r"mpl ?(?:version |v ?)?{w}(?: licen[cs]ed?)?", ("1.0", "1.1", "2.0")),
+    ("mpl-{v}", "mpl", r"(?:under (?:the )?mpl ?(?:version |v ?)?{w}|mpl ?(?:version |v ?)?{w} licen[cs]ed?)", ("1.0", "1.1", "2.0")),
     ("mpl-{v}", "mozilla", r"mozilla (?:public )?{w} licen[cs]e", ("1.0", "1.1", "2.0")),
     ("mpl", "mozilla public", r"mozilla public licen[cs]e", ("",)),
-    ("epl-{v}", "epl", r"epl ?(?:version |v ?)?{w}(?: licen[cs]ed?)?", ("1.0", "2.0")),
+    ("epl-{v}", "epl", r"(?:under (?:the )?epl ?(?:version |v ?)?{w}|epl ?(?:version |v ?)?{w} licen[cs]ed?)", ("1.0", "2.0")),
     ("epl", "eclipse public", r"eclipse public licen[cs]e", ("",)),
     ("cddl-{v}", "cddl", r"cddl ?(?:version |v ?)?{w}(?: licen[cs]ed?)?", ("1.0", "1.1")),
     ("cddl", "common development", r"common development and distribution licen[cs]e", ("",)),
@@ -102,7 +102,7 @@ NAMES = [
     ("bsl", "boost", r"boost (?:software )?licen[cs]e", ("",)),
     ("ofl", "open font", r"(?:sil )?open font licen[cs]e", ("",)),
     ("cc0", "cc0", r"cc0(?: licen[cs]ed?)?", ("",)),
-    ("cc-by-{v}", "cc by", r"cc by {w}(?: licen[cs]ed?)?", ("2.0", "2.5", "3.0", "4.0")),
+    ("cc-by-{v}", "cc by", r"(?:under (?:a |the )?cc by {w}|cc by {w} licen[cs]ed?)", ("2.0", "2.5", "3.0", "4.0")),
     ("cc-by", "cc by", r"cc by licen[cs]ed?", ("",)),
     *((f"cc-by-{kind}{v}", "cc by", f"cc by {kind.replace('-', ' ')}{w}(?: licen[cs]ed?)?", versions)
       for kind in ("sa", "nc", "nd", "nc-sa", "nc-nd") for v, w, versions in (("-{v}", " {w}", ("2.0", "2.5", "3.0", "4.0")), ("", "", ("",)))),

@@ -208,6 +208,7 @@ def test_license_names_in_running_text(spark):
         "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0", "CC BY-SA 3.0": "cc-by-sa-3.0", "under CC-BY-NC-ND": "cc-by-nc-nd", "Apache 2.0 license": "apache-2.0",
         "It is GPLv3 code": "gpl-3", "GNU GPL": "gpl", "LGPL v2.1": "lgpl-2.1", "BSD license": "bsd", "3-clause BSD": "bsd-3-clause", "the new BSD license": "bsd-3-clause",
         "Mozilla Public License": "mpl", "Mozilla Public License 2.0": "mpl-2.0", "MIT-licensed": "mit", "Apache 2.0 web server, cc by mail": "",
+        "Leeds won the EPL 2-0": "", "mpl 1": "", "cc by 2": "", "under the EPL 2.0": "epl-2.0", "MPL 2.0 licensed": "mpl-2.0", "Licensed under CC BY 4.0": "cc-by-4.0",
     }
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
     found = collected(scan_licenses(docs), "labels", "score")
@@ -215,6 +216,20 @@ def test_license_names_in_running_text(spark):
     assert all((found[i][1] > 0) == bool(label) for i, label in enumerate(lines.values()))
 
 
+def test_license_mentions_equal_brute_force(spark):
+    """All places of the base phrases, in texts made up of their words and odd gaps between them."""
+    pick = random.Random(9)
+    parts = ["MIT", "license", "apache", "general", "public", "License", "smit", "é", "2"]
+    texts = ["".join(pick.choice(parts) + pick.choice([" ", "\n", "-", ", ", ""]) for _ in range(pick.randrange(80))) for _ in range(300)] + [None, ""]
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    for r in found:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", small(texts[r["id"]] or ""))
+        want = {(i, label) for i in range(len(words)) for phrase, label in phrases.items() if tuple(words[i : i + len(phrase)]) == phrase}
+        assert r["n_words"] == len(words) and len(r["mentions"]) == len(want) and {(m["word"], m["label"]) for m in r["mentions"]} == want
+        assert {label for _, label in want} <= set(r["labels"])
+
+
 def test_license_detections_contained_in_stronger_ones_go():
     pick = random.Random(5)
     parts = ["licensed under the apache license version 2 0", "apache license", "mit license", "all rights reserved", "gnu general public license version 3",
