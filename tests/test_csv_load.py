@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 from sparkmart.plans.profiling import run_shop_csv_load
-from sparkmart.sources import checked_csv
+from sparkmart.sources import checked_csv, read_csv
 
 SCHEMA = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.DoubleType())])
 LINES = {
@@ -37,3 +37,12 @@ def test_malformed_lines_go_to_quarantine(spark, sf001, scratch):
     loaded = run_shop_csv_load(spark, sf001, f"{scratch}/quarantine")
     bad = loaded.where("problem is not null")
     assert 0 < bad.count() == spark.read.parquet(f"{scratch}/quarantine").count() < loaded.count()
+
+
+def test_csv_file_with_a_declared_schema(spark, scratch):
+    """Typed columns, an empty cell as NULL, and a value that does not fit its type as NULL; without a schema, inferred types."""
+    path = f"{scratch}/shops.csv"
+    with open(path, "w") as file:
+        file.write('a,b\n1,2.5\n"3",\nx,4\n')
+    assert [tuple(r) for r in read_csv(spark, path, SCHEMA).collect()] == [(1, 2.5), (3, None), (None, 4.0)]
+    assert read_csv(spark, path).dtypes == [("a", "string"), ("b", "double")]
