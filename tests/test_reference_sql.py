@@ -20,6 +20,7 @@ PACKAGES = (
     "sparkmart.plans.pricing",
     "sparkmart.plans.customers",
     "sparkmart.plans.stock",
+    "sparkmart.plans.visits",
 )
 ORDERED = {"fulfillment_report"}
 
