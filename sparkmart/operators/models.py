@@ -135,14 +135,15 @@ def sensitivity_sweep(
     )
 
 
-def persist_for_training(df: DataFrame, row_id: str, partitions: int = 32) -> DataFrame:
+def persist_for_training(df: DataFrame, row_id: str, partition_rows: int = 100_000, least: int = 8) -> DataFrame:
     """Training rows, laid out by a hash of their id and kept (in memory, spilling to disk), since every
     tree level reads them.
 
-    Bagging draws its samples partition by partition. With a fixed number of partitions and a fixed order
-    in each, the same rows and seed give the same trees whatever files or machines they come from. Raise
-    ``partitions`` with the number of rows.
+    Bagging draws its samples partition by partition. The number of partitions follows from that of the rows
+    alone, about ``partition_rows`` in each, and each has a fixed order. So the same rows and seed give the
+    same trees whatever files or machines they come from.
     """
+    partitions = max(least, -(-df.count() // partition_rows))
     order = [row_id, *(c for c in df.columns if c != row_id)]
     return df.repartition(partitions, row_id).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
 

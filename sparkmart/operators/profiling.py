@@ -6,7 +6,12 @@ result per column); results are turned into rows with ``unpivot``/``inline`` on
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,26 +64,34 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, table_name: str, cols: Sequence[str]) -> DataFrame:
-    """count, mean, sample deviation, min, interpolated quartiles and max of each column.
+    """count, mean, sample deviation, min, interpolated quartiles and max of each column."""
+    return describe_tables([(table_name, df, cols)])
+
+
+def describe_tables(tables: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
+    """``describe_numeric`` of several tables (name, rows, columns) at once.
 
     Quartiles are exact (linear interpolation between order statistics at q * (n - 1)) and are
     computed by ``exact_quantiles``, which never gathers a column's values into one group. A column
     without values has count 0 and NULL statistics.
     """
-    long = _long_values(df, cols)
-    stats = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    spark, ranges = tables[0][1].sparkSession, 8
+    named = [_long_values(df, cols).select(F.concat(F.lit(f"{i} "), "column_name").alias("measure"), "value") for i, (_, df, cols) in enumerate(tables)]
+    long = reduce(DataFrame.unionAll, named)
+    found = long.groupBy("measure").agg(
+        F.count("value"), F.avg("value"), F.stddev_samp("value"), F.min("value"), F.max("value"), _borders("value", ranges)
     )
-    quartiles = exact_quantiles(long, "column_name", "value", (0.25, 0.5, 0.75))
-    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
-    return names.join(stats, "column_name", "left").join(quartiles, "column_name", "left").select(
-        F.lit(table_name).alias("table_name"),
+    # One row per column, with its borders.
+    stats = {r[0]: r[1:] for r in found.collect()}
+    quartiles = _at_positions(long, "measure", "value", {m: s[-1] for m, s in stats.items()}, (0.25, 0.5, 0.75), ranges)
+    rows = [(f"{i} {c}", name, c, *stats.get(f"{i} {c}", (0, None, None, None, None))[:5]) for i, (name, _, cols) in enumerate(tables) for c in cols]
+    measures = spark.createDataFrame(
+        rows, "measure string, table_name string, column_name string, count bigint, mean double, std double, min double, max double"
+    )
+    return measures.join(quartiles, "measure", "left").select(
+        "table_name",
         "column_name",
-        F.coalesce("count", F.lit(0)).alias("count"),
+        "count",
         "mean",
         "std",
         "min",
@@ -89,58 +102,71 @@ def describe_numeric(df: DataFrame, table_name: str, cols: Sequence[str]) -> Dat
     )
 
 
-def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float], ranges: int = 64) -> DataFrame:
+def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float], ranges: int = 8) -> DataFrame:
     """Exact quantiles of ``value`` per ``key`` as columns q0, q1, ... (one per entry of ``probs``).
 
     A quantile q sits at position h = q * (n - 1) of the sorted non-NULL values and is
     interpolated linearly between the values at floor(h) and ceil(h).
 
-    The values of a key are never gathered. Distinct (key, value) pairs are counted (map-side
-    combined, so a value repeated on a third of the rows is one row) and fall into ``ranges`` value
-    ranges. The running count over the ranges tells which of them hold the wanted positions; only
-    those are sorted, each in its own task. The ranges' borders are fixed numbers, at most ``ranges``
-    per key, read once; where they lie affects how even the ranges are, not the result. Keys are
-    meant to be few, such as column names.
+    The values of a key are never gathered. Approximate quantiles cut them into ``ranges`` squared
+    value ranges, and counting each range tells which of them hold the wanted positions. Only the
+    values of those are shuffled (counted by value first, so a value repeated on a third of the rows
+    is one row) and sorted, each range in its own task. Borders and counts, at most ``ranges``
+    squared numbers per key, are read while the query is built; where the borders lie affects how
+    even the ranges are, not the result. Keys are meant to be few, such as column names.
     """
-    present = long.where(F.col(value).isNotNull())
-    at = [i / ranges for i in range(1, ranges)]
-    borders = {r[0]: sorted(set(r[1])) for r in present.groupBy(key).agg(F.percentile_approx(value, at, 10 * ranges)).collect()}
-    part = F.lit(0)
-    for name, cuts in borders.items():
-        passed = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(value)))
-        part = F.when(F.col(key) == F.lit(name), passed).otherwise(part)
-    ranged = present.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_part", part)
-
-    sizes = ranged.groupBy(key, "_part").agg(F.sum("_n").alias("_size"))
-    parts = sizes.select(
-        key, "_part", "_size", (F.sum("_size").over(Window.partitionBy(key).orderBy("_part")) - F.col("_size")).alias("_before")
-    )
-    totals = sizes.groupBy(key).agg(F.sum("_size").alias("_total"))
-    wanted = totals.select(
-        key,
-        F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(q)).alias("_q")) for i, q in enumerate(probs)])),
-        "_total",
-    ).select(key, "_i", (F.col("_q") * (F.col("_total") - F.lit(1))).alias("_h"))
-    ranks = wanted.select(key, "_i", "_h", F.explode(F.array_distinct(F.array(F.floor("_h"), F.ceil("_h")))).alias("_rank"))
-    located = ranks.join(parts, key).where(
-        (F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_size"))
-    )
-
-    needed = located.select(key, "_part").distinct()
-    in_order = Window.partitionBy(key, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordered = ranged.join(needed, [key, "_part"], "left_semi").select(
-        key, "_part", value, "_n", F.sum("_n").over(in_order).alias("_upto")
-    )
-    picked = located.join(ordered, [key, "_part"]).where(
-        (F.col("_rank") >= F.col("_before") + F.col("_upto") - F.col("_n")) & (F.col("_rank") < F.col("_before") + F.col("_upto"))
-    )
-    lo, hi = F.floor("_h"), F.ceil("_h")
-    per_prob = picked.groupBy(key, "_i", "_h").agg(
-        F.max(F.when(F.col("_rank") == lo, F.col(value))).alias("_lo"),
-        F.max(F.when(F.col("_rank") == hi, F.col(value))).alias("_hi"),
-    )
-    q = F.when(lo == hi, F.col("_lo")).otherwise((hi - F.col("_h")) * F.col("_lo") + (F.col("_h") - lo) * F.col("_hi"))
-    return per_prob.groupBy(key).agg(*[F.max(F.when(F.col("_i") == i, q)).alias(f"q{i}") for i in range(len(probs))])
+    found = long.where(F.col(value).isNotNull()).groupBy(key).agg(_borders(value, ranges))
+    return _at_positions(long, key, value, dict(map(tuple, found.collect())), probs, ranges)
+
+
+def _borders(value: str, ranges: int) -> Column:
+    """Aggregate: approximate quantiles that cut the values into ``ranges`` squared ranges."""
+    return F.percentile_approx(value, [i / ranges**2 for i in range(1, ranges**2)], 10 * ranges**2)
+
+
+def _at_positions(
+    long: DataFrame, key: str, value: str, borders: dict[object, list[float]], probs: Sequence[float], ranges: int
+) -> DataFrame:
+    """``exact_quantiles`` with the borders of each key's value ranges."""
+    spark, kind = long.sparkSession, long.schema[key]
+    present = long.where(F.col(value).isNotNull()).select(key, F.col(value).alias("_value"))
+    cuts = spark.createDataFrame(list(borders.items()), T.StructType([kind, T.StructField("_cuts", T.ArrayType(long.schema[value].dataType))]))
+
+    def passed(places: list[Column]) -> Column:
+        return reduce(Column.__add__, [F.when(F.get("_cuts", at) <= F.col("_value"), 1).otherwise(0) for at in places])
+
+    # Borders not above the value: every ranges-th one is compared first, then those that follow the last one passed.
+    coarse = present.join(F.broadcast(cuts), key).withColumn("_coarse", passed([F.lit(ranges * i - 1) for i in range(1, ranges)]))
+    part = F.col("_coarse") * ranges + passed([F.col("_coarse") * ranges + i for i in range(ranges - 1)])
+    sizes: dict = defaultdict(dict)
+    for name, number, size in coarse.groupBy(key, part.alias("_part")).count().collect():
+        sizes[name][number] = size
+
+    wanted = []
+    for name, counted in sizes.items():
+        counts = sorted(counted.items())
+        before = [0, *accumulate(size for _, size in counts)]
+        for i, q in enumerate(probs):
+            h = q * (before[-1] - 1)
+            for rank in {math.floor(h), math.ceil(h)}:
+                at = bisect_right(before, rank) - 1
+                number = counts[at][0]
+                low, high = ([None, *borders[name], None][number + j] for j in (0, 1))
+                wanted.append((name, number, low, high, i, h, rank - before[at]))
+    border = long.schema[value].dataType.simpleString()
+    fields = T.StructType([kind, *T.StructType.fromDDL(f"_part int, _low {border}, _high {border}, _i int, _h double, _rank bigint")])
+    ranks = spark.createDataFrame(wanted, fields)
+
+    inside = (F.col("_low").isNull() | (F.col("_value") >= F.col("_low"))) & (F.col("_high").isNull() | (F.col("_value") < F.col("_high")))
+    needed = ranks.select(key, "_part", "_low", "_high").distinct()
+    counted = present.join(F.broadcast(needed), key).where(inside).groupBy(key, "_part", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(key, "_part").orderBy("_value"))
+    placed = counted.withColumn("_upto", upto).join(F.broadcast(ranks.drop("_low", "_high")), [key, "_part"])
+    picked = placed.where((F.col("_rank") >= F.col("_upto") - F.col("_n")) & (F.col("_rank") < F.col("_upto")))
+    low, high, h = F.min("_value"), F.max("_value"), F.any_value("_h")
+    q = F.when(low == high, low).otherwise((F.ceil(h) - h) * low + (h - F.floor(h)) * high)
+    per_prob = picked.groupBy(key, "_i").agg(q.alias("_q"))
+    return per_prob.groupBy(key).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probs))])
 
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def pad_columns(df: DataFrame, layout: Sequence[tuple[str, str, object]]) -> DataFrame:
@@ -52,20 +51,6 @@ def latest_per_key(
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols if c not in keys])
 
 
-def first_per_key(
-    df: DataFrame,
-    key: str | Sequence[str],
-    order: Sequence[Column],
-    cols: Sequence[str],
-) -> DataFrame:
-    """One row per key: the values of the row that sorts first by ``order`` (see latest_per_key)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    packed = F.struct(*[F.col(c).alias(c) for c in cols])
-    order_key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
-    picked = df.groupBy(*keys).agg(F.min_by(packed, order_key).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols if c not in keys])
-
-
 def count_distinct_composite(*cols: str | Column) -> Column:
     """Distinct count of a multi-column key where NULL is a value of its own.
 
@@ -74,11 +59,6 @@ def count_distinct_composite(*cols: str | Column) -> Column:
     return F.count_distinct(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))
 
 
-def cast_columns(df: DataFrame, types: dict[str, str | T.DataType]) -> DataFrame:
-    """Cast the named columns in place, keeping column order."""
-    return df.select([F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
-
-
 def head_rows(df: DataFrame, order: Sequence[str | Column], n: int = 5) -> DataFrame:
     """First ``n`` rows in an explicit order (files have no inherent order)."""
     return df.orderBy(*order).limit(n)

@@ -31,7 +31,7 @@ class HouseModelConfig:
     test_fraction: float = ds.HOUSING_TEST_FRACTION
     trees: int = 100
     tree_depth: int = 8
-    partitions: int = 8  # of the training rows; raise it with their number
+    partition_rows: int = 100_000  # training rows in a partition
 
 
 def model_rows(spark: SparkSession, root, cfg: HouseModelConfig = HouseModelConfig()) -> tuple[DataFrame, list[str]]:
@@ -45,7 +45,7 @@ def model_rows(spark: SparkSession, root, cfg: HouseModelConfig = HouseModelConf
 
 
 def fit_house_model(train: DataFrame, cfg: HouseModelConfig = HouseModelConfig()):
-    cached = ml.persist_for_training(train, "block_id", cfg.partitions)
+    cached = ml.persist_for_training(train, "block_id", cfg.partition_rows)
     model = ml.fit(cached, ds.HOUSING_FEATURES, ml.random_forest(ds.HOUSING_LABEL, cfg.seed, cfg.trees, cfg.tree_depth))
     cached.unpersist()
     return model

@@ -21,9 +21,8 @@ def run_profile_columns(spark: SparkSession, root) -> DataFrame:
 
 
 def run_describe_numeric(spark: SparkSession, root) -> DataFrame:
-    return prof.describe_numeric(ds.load_shop_days(spark, root), ds.SHOP_TABLE, ds.SHOP_MEASURES).unionByName(
-        prof.describe_numeric(ds.load_housing(spark, root), ds.HOUSING_TABLE, ds.HOUSING_MEASURES)
-    )
+    shops, housing = ds.load_shop_days(spark, root), ds.load_housing(spark, root)
+    return prof.describe_tables([(ds.SHOP_TABLE, shops, ds.SHOP_MEASURES), (ds.HOUSING_TABLE, housing, ds.HOUSING_MEASURES)])
 
 
 def run_histogram(spark: SparkSession, root, bins: int = 100) -> DataFrame:

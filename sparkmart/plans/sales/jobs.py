@@ -210,7 +210,8 @@ def grouped_measures(rows: DataFrame, keys: Sequence[str], sums: dict[str, Colum
     part, customer = F.col("_part"), F.col("customer_surrogate_key")
     flags = ("is_existing_customer", "is_existing_customer_channel")
     amounts = [c for c in rows.columns if c not in (*keys, *ids, *flags)]
-    laid = rows.withColumn("_part", F.explode(F.array(*[F.lit(i) for i in range(len(ids) + 1)]))).select(
+    parts = range(0 if sums else 1, len(ids) + 1)
+    laid = rows.withColumn("_part", F.explode(F.array(*map(F.lit, parts)))).select(
         *keys,
         "_part",
         *flags,
@@ -246,9 +247,19 @@ def expected_costs(sales: DataFrame) -> DataFrame:
 def customer_metrics(sales: DataFrame) -> DataFrame:
     """Order, customer and new-customer measures per month and referrer group, all sales rows.
     Distinct counts cannot be added across rows.
+
+    Revenue is summed apart from the counts: the two need different columns, and the lines of a group
+    combine to one row of sums before they move, while its ids move without any amounts.
     """
+    keys = ["year_month", "order_referrer_grouping"]
     keyed = sales.withColumn("year_month", F.date_format("order_purchased_on", "yyyy-MM"))
-    out = grouped_measures(keyed, ["year_month", "order_referrer_grouping"], customer_revenue_measures())
+    sums = keyed.groupBy(*keys).agg(*[c.alias(n) for n, c in customer_revenue_measures().items()])
+    ids = keyed.select(
+        *keys, "order_id", "order_external_id", "customer_surrogate_key", "is_existing_customer", "is_existing_customer_channel"
+    )
+    counts = grouped_measures(ids, keys, {})
+    both = counts.unionByName(sums, allowMissingColumns=True)
+    out = both.groupBy(*keys).agg(*[F.any_value(c, True).alias(c) for c in both.columns if c not in keys])
     return out.select(
         "year_month",
         "order_referrer_grouping",

@@ -43,7 +43,7 @@ class ShopModelConfig:
     trees: int = 100
     rounds: int = 100
     tree_depth: int = 8
-    partitions: int = 8  # of the training rows; raise it with their number
+    partition_rows: int = 100_000  # training rows in a partition
 
 
 def model_rows(spark: SparkSession, root, cfg: ShopModelConfig = ShopModelConfig()) -> DataFrame:
@@ -70,7 +70,7 @@ def estimators(spark: SparkSession, cfg: ShopModelConfig = ShopModelConfig()) ->
 
 
 def fit_forest(spark: SparkSession, train: DataFrame, cfg: ShopModelConfig = ShopModelConfig()):
-    cached = ml.persist_for_training(train, "shop_day_id", cfg.partitions)
+    cached = ml.persist_for_training(train, "shop_day_id", cfg.partition_rows)
     model = ml.fit(cached, ds.SHOP_FEATURES, estimators(spark, cfg)[FOREST])
     cached.unpersist()
     return model
@@ -78,7 +78,7 @@ def fit_forest(spark: SparkSession, train: DataFrame, cfg: ShopModelConfig = Sho
 
 def shop_revenue_models(spark: SparkSession, train: DataFrame, test: DataFrame, cfg: ShopModelConfig = ShopModelConfig()):
     """Fit the five regressors on ``train``; returns (r2 table, fitted models by name)."""
-    cached = ml.persist_for_training(train, "shop_day_id", cfg.partitions)
+    cached = ml.persist_for_training(train, "shop_day_id", cfg.partition_rows)
     fitted = ml.fit_many(cached, ds.SHOP_FEATURES, estimators(spark, cfg))
     cached.unpersist()
     table = None

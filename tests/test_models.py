@@ -93,8 +93,8 @@ def test_same_rows_give_the_same_trees_from_any_files(spark, sf0001, scratch):
     for files in (1, 8):
         path = f"{scratch}/training_rows_{files}"
         rows.repartition(files).write.parquet(path)
-        kept = ml.persist_for_training(spark.read.parquet(path), "shop_day_id", 4)
-        assert kept.rdd.getNumPartitions() == 4
+        kept = ml.persist_for_training(spark.read.parquet(path), "shop_day_id", partition_rows=10, least=2)
+        assert kept.rdd.getNumPartitions() == -(-kept.count() // 10) > 2
         model = ml.fit(kept, ds.SHOP_FEATURES, ml.random_forest(ds.SHOP_LABEL, trees=5, max_depth=4))
         found.append(model.stages[-1].featureImportances.toArray())
         kept.unpersist()

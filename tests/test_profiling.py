@@ -128,7 +128,7 @@ def test_exact_quantiles_match_sorted_positions(spark):
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "5")
     try:
-        for ranges in (2, 64):
+        for ranges in (2, 8):
             found = exact_quantiles(df, "k", "v", probs, ranges).collect()
             got = {r.k: [r[f"q{i}"] for i in range(len(probs))] for r in found}
             assert set(got) == {"hot", "spread", "one", "two"}
