@@ -81,22 +81,37 @@ def suffixes(docs: DataFrame, window: int, phrase: int) -> DataFrame:
 
 
 def later_windows(rows: DataFrame, window: int) -> DataFrame:
-    """(id, part): windows of the suffixes that start earlier as well."""
+    """(id, part): windows of the suffixes that start earlier as well.
+
+    Stretches with the same anchor are held together; there are few of them. Single windows are compared one
+    after the other, so any number of equal ones may meet.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, again, last = [], 0, [], None
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size > _WINDOWS and row[0] != held[-1][0]:
+                lead, text = row[0], row[3]
+                if text is None or len(text) == len(lead):
+                    if text is None or lead == last:
+                        again.append(row[1:3])
+                    last = last if text is None else lead
+                    continue
+                if size > _WINDOWS and lead != held[-1][0]:
                     yield judge(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[3] or b"x" * window) - window + 1
+                size += len(text) - window + 1
+            if len(again) > _WINDOWS:
+                yield joined_runs(*np.array(again, dtype=np.int64).T)
+                again = []
         if held:
             yield judge(held)
+        if again:
+            yield joined_runs(*np.array(again, dtype=np.int64).T)
 
     def judge(held: list[tuple]) -> pa.RecordBatch:
-        texts = [x[3] or b"" for x in held]
+        texts = [x[3] for x in held]
         sizes = np.array([len(x) for x in texts])
         counts = np.maximum(sizes - window + 1, 0)
         ids, starts = (np.array([x[i] for x in held], dtype=np.int64) for i in (1, 2))
@@ -106,10 +121,9 @@ def later_windows(rows: DataFrame, window: int) -> DataFrame:
         doc, place = ids[owner[left]], (starts[owner] + within)[left]
         order = np.lexsort((place, doc, group))
         again = order[np.concatenate([[False], group[order][1:] == group[order][:-1]])[: len(order)]]
-        known = sizes == 0
-        return joined_runs(np.concatenate([doc[again], ids[known]]), np.concatenate([place[again], starts[known]]))
+        return joined_runs(doc[again], place[again])
 
-    return rows.repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(compare, "id bigint, part bigint")
+    return rows.repartitionByRange("lead").sortWithinPartitions("lead", "id", "start").mapInArrow(compare, "id bigint, part bigint")
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 100, phrase: int = 36) -> DataFrame:

@@ -131,6 +131,37 @@ SENTENCES = [
     ("mpl-2.0", r"this source code form is subject to the terms of the mozilla public license", "source code form", 5, 1.0),
     ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered", 5, 1.0),
     ("zlib", r"this software is provided as is without any express or implied warranty in no event will the authors", "as is without", 4, 0.9),
+    ("mit", r"the software is provided as is without warranty of any kind express or implied including but not limited to", "without warranty", 3, 0.7),
+    ("json", r"the software shall be used for good not evil", "not evil", 5, 1.0),
+    ("isc", r"provided that the above copyright notice and this permission notice appear in all copies", "permission notice", 4, 0.8),
+    ("postgresql", r"without fee and without a written agreement is hereby granted", "written agreement", 5, 1.0),
+    ("bsd", r"redistributions of source code must retain the above copyright notice", "redistributions", 4, 0.8),
+    ("bsd", r"redistributions in binary form must reproduce the above copyright notice", "redistributions", 4, 0.8),
+    ("bsd-4-clause", r"all advertising materials mentioning features or use of this software must display", "advertising materials", 5, 1.0),
+    ("bsl-1.0", r"to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", "accompanying documentation", 5, 1.0),
+    ("apache-2.0", r"software distributed under the license is distributed on an as is basis", "on an as is basis", 4, 0.9),
+    ("gpl", r"the licenses for most software(?: and other practical works)? are designed to take away your freedom to share and change", "take away your freedom", 5, 1.0),
+    ("gpl", r"you should have received a copy of the gnu general public license along with this program", "have received a copy", 4, 0.9),
+    ("lgpl", r"this library is free software you can redistribute it and or modify it", "free software", 4, 0.9),
+    ("lgpl", r"you should have received a copy of the gnu lesser general public license", "have received a copy", 4, 0.9),
+    ("agpl-3", r"must prominently offer all users interacting with it remotely through a computer network", "interacting with it remotely", 5, 1.0),
+    ("gfdl", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license", "modify this document", 5, 1.0),
+    ("mpl-1.1", r"the contents of this file are subject to the mozilla public license version 1 1", "contents of this file", 5, 1.0),
+    ("cddl", r"the contents of this file are subject to the terms of the common development and distribution license", "contents of this file", 5, 1.0),
+    ("epl", r"this program and the accompanying materials are made available under the terms of the eclipse public license", "accompanying materials", 5, 1.0),
+    ("artistic-1.0", r"the intent of this document is to state the conditions under which a package may be copied", "intent of this document", 5, 1.0),
+    ("ofl-1.1", r"the fonts and derivatives however cannot be released under any other type of license", "fonts and derivatives", 5, 1.0),
+    ("openssl", r"this product includes software developed by the openssl project", "openssl", 4, 0.9),
+    ("php-3.01", r"this product includes php(?: software)? freely available from", "includes php", 4, 0.9),
+    ("python-2.0", r"psf is making python available to licensee on an as is basis", "psf is making", 5, 1.0),
+    ("unlicense", r"anyone is free to copy modify publish use compile sell or distribute this software", "anyone is free", 5, 1.0),
+    ("beerware", r"as long as you retain this notice you can do whatever you want with this stuff", "retain this notice", 5, 1.0),
+    ("zlib", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software", "plainly marked", 5, 1.0),
+    ("cc0-1.0", r"waived all copyright and related or neighboring rights", "neighboring rights", 4, 0.9),
+    ("cc-by-sa", r"build upon the material you must distribute your contributions under the same license as the original", "same license as", 4, 0.9),
+    ("cc-by-nd", r"build upon the material you may not distribute the modified material", "modified material", 4, 0.9),
+    ("cc-by-nc", r"you may not use the material for commercial purposes", "commercial purposes", 4, 0.8),
+    ("proprietary", r"(?:may|must) not be (?:copied|reproduced|redistributed)(?: in whole or in part)? without (?:the )?(?:express |prior )*written (?:permission|consent)", "written", 3, 0.8),
     ("public-domain", r"(?:placed|released|dedicated) (?:in|into|to) the public domain", "public domain", 3, 0.8),
     ("proprietary", r"all rights reserved", "rights reserved", 1, 0.3),
     ("proprietary", r"(?:confidential and proprietary|proprietary and confidential)", "proprietary", 3, 0.8),

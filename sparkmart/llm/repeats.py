@@ -9,6 +9,7 @@ a whole. Only stretches that share their anchor with different ones are looked a
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -98,37 +99,41 @@ class Parts:
         self.start = (packed >> 32) + bounds[self.row]
 
 
-def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """Columns of batches sorted by the first one, cut so that equal values of it stay together."""
-    rest = None
-    for batch in batches:
-        columns = [column.to_numpy() for column in batch.columns]
-        columns = columns if rest is None else [np.concatenate(x) for x in zip(rest, columns, strict=True)]
-        cut = int(np.searchsorted(columns[0], columns[0][-1])) if len(columns[0]) else 0
-        rest = [x[cut:] for x in columns]
-        if cut:
-            yield [x[:cut] for x in columns]
-    if rest is not None and len(rest[0]):
-        yield rest
+def settle(batches: Iterator[pa.RecordBatch], large: int = _LARGE) -> Iterator[pa.RecordBatch]:
+    """(id, part) from stretches sorted by key, content, id and start: all but the unique ones, with their kind.
+
+    A stretch with the content of an earlier one repeats it. Any other waits for the end of its key, as its kind
+    depends on whether the key has different ones; with more than `large`, the key is known to be frequent and
+    nothing waits but the last. So memory stays bounded, however many blocks share a passage.
+    """
+    waiting = None
+    for batch in chain(batches, [None]):
+        columns = [np.zeros(0, dtype=np.int64)] * 5 if batch is None else [column.to_numpy() for column in batch.columns]
+        keys, contents, ids, starts, rest = columns if waiting is None else [np.concatenate(x) for x in zip(waiting, columns, strict=True)]
+        if not len(keys):
+            continue
+        new_key = np.concatenate([[True], keys[1:] != keys[:-1]])
+        first = new_key | np.concatenate([[True], contents[1:] != contents[:-1]])
+        run = np.cumsum(new_key) - 1
+        different = np.bincount(run, weights=first)[run]
+        frequent = (contents[new_key] == _MARKER)[run] | (different > large)
+        found = np.where(~first, REPEAT, np.where(different > 1, np.where(frequent, FREQUENT, LOOK), OPEN))
+        kind = np.where((rest & 3) == OPEN, rest | found, rest)
+        out = ((kind & 3) != OPEN) & (kind > 3)
+        if batch is not None:
+            wait = np.flatnonzero(first & (run == run[-1]))
+            known = frequent[-1] and len(wait) > 2
+            waiting = [x[wait[[0, -1]] if known else wait] for x in (keys, contents, ids, starts, rest)]
+            if known:
+                waiting[1][0], waiting[4][0] = _MARKER, 0
+            out[wait[-1:] if known else wait] = False
+        yield pa.RecordBatch.from_arrays([pa.array(ids[out]), pa.array(starts[out] << 32 | kind[out])], names=["id", "part"])
 
 
 def settled(rows: DataFrame) -> DataFrame:
     """(id, parts): the stretches of each document that repeat an earlier one or must be looked at, packed."""
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, contents, ids, starts, rest in sorted_runs(batches):
-            new_key = np.concatenate([[True], keys[1:] != keys[:-1]])
-            first = new_key | np.concatenate([[True], contents[1:] != contents[:-1]])
-            run = np.cumsum(new_key) - 1
-            different = np.bincount(run, weights=first)[run]
-            frequent = (contents[new_key] == _MARKER)[run] | (different > _LARGE)
-            found = np.where(~first, REPEAT, np.where(different > 1, np.where(frequent, FREQUENT, LOOK), OPEN))
-            rest = np.where((rest & 3) == OPEN, rest | found, rest)
-            out = ((rest & 3) != OPEN) & (rest > 3)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[out]), pa.array(starts[out] << 32 | rest[out])], names=["id", "part"])
-
     laid = rows.repartition("key").sortWithinPartitions("key", "content", "id", "start")
-    return laid.mapInArrow(settle, "id bigint, part bigint").groupBy("id").agg(F.collect_list("part").alias("parts"))
+    return laid.mapInArrow(lambda batches: settle(batches), "id bigint, part bigint").groupBy("id").agg(F.collect_list("part").alias("parts"))
 
 
 def joined_runs(ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -19,6 +20,7 @@ from sparkmart.llm.mixing import mix_sources
 from sparkmart.llm.near_dedup import near_groups
 from sparkmart.llm.ngram_join import jaccard_groups
 from sparkmart.llm.phrase_repeats import remove_repeated_phrases
+from sparkmart.llm.repeats import settle
 from sparkmart.llm.suffix_tree_lm import score_texts
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, row string, id string, mix_words bigint"
@@ -36,6 +38,8 @@ def rows():
         words[pick.randrange(120)] = word().upper()
         texts.append(" ".join(words[: pick.randint(90, 120)]) + f"\nA line that {i % 3} has in common\n{word()}")
     texts.append(" ".join(word() for _ in range(20_000)))
+    common = " ".join(word() for _ in range(30))
+    texts += [" ".join([word(), word(), common, word(), word()]) for _ in range(40)]
     sources = [None, "b", "a", "é", "a", "a"]
     return [(i, t, "xx" if i % 2 else None, sources[i % 6], "r", "i", 1) for i, t in enumerate(texts)]
 
@@ -158,6 +162,24 @@ def test_repeated_phrases(docs, rows):
     assert collected(remove_repeated_phrases(docs), "n_words", "n_removed", "text") == want
 
 
+def test_stretches_are_settled_alike_in_any_batches():
+    """Keys with one, some and many contents, marked or not, against a plain reading of all rows at once."""
+    pick = random.Random(3)
+    marker = -(2**63)
+    for _ in range(60):
+        rows = {(pick.randrange(4), pick.choice([marker, *range(9)] if pick.random() < 0.1 else range(pick.choice([1, 3, 9]))), pick.randrange(50), pick.randrange(9)) for _ in range(80)}
+        rows = sorted((k, c, i, s, 0 if c == marker else 5 << 2) for k, c, i, s in rows)
+        want = []
+        for n, (k, c, i, s, rest) in enumerate(rows):
+            contents = {r[1] for r in rows if r[0] == k}
+            kind = 1 if n and rows[n - 1][:2] == (k, c) else 0 if len(contents) == 1 else 3 if marker in contents or len(contents) > 5 else 2
+            want += [(i, s << 32 | rest | kind)] * bool(kind and rest)
+        cuts = sorted(pick.choices(range(len(rows) + 1), k=pick.randrange(20)))
+        names = ["key", "content", "id", "start", "rest"]
+        batches = [pa.RecordBatch.from_arrays([pa.array([r[j] for r in rows[a:b]], pa.int64()) for j in range(5)], names=names) for a, b in zip([0, *cuts], [*cuts, len(rows)])]
+        assert sorted((r["id"], r["part"]) for batch in settle(iter(batches), large=5) for r in batch.to_pylist()) == sorted(want)
+
+
 @pytest.mark.parametrize("batches", [1, 6])
 def test_repeated_lines(docs, rows, batches):
     key = lambda line: small(line.strip(" \t\n\v\f\r"))
@@ -230,6 +252,22 @@ def test_license_mentions_equal_brute_force(spark):
         assert {label for _, label in want} <= set(r["labels"])
 
 
+def test_sentences_of_license_texts(spark):
+    """Each sentence counts by itself, in the words and signs of its license."""
+    lines = {
+        "Redistributions of source code must retain the above copyright notice, this list of conditions": "bsd",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES": "mit",
+        "software distributed under the License is distributed on an \"AS IS\" BASIS,": "apache-2.0",
+        "This library is free software; you can redistribute it and/or\n * modify it": "lgpl",
+        "The Software shall be used for Good, not Evil.": "json",
+        "has waived all copyright and related or neighboring rights to this work": "cc0-1.0",
+        "It may not be reproduced in whole or in part without prior written permission.": "proprietary",
+        "You may not use the kitchen for commercial purposes; altered plans were plainly marked.": "",
+    }
+    found = collected(scan_licenses(spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")), "labels")
+    assert {line: ",".join(found[i][0] if isinstance(found[i], tuple) else found[i]) for i, line in enumerate(lines)} == lines
+
+
 def test_license_detections_contained_in_stronger_ones_go():
     pick = random.Random(5)
     parts = ["licensed under the apache license version 2 0", "apache license", "mit license", "all rights reserved", "gnu general public license version 3",
