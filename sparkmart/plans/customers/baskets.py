@@ -37,13 +37,25 @@ def products_bought_together(sales: DataFrame, products: DataFrame, one_in: int
     )
 
 
+def first_choices(latest: DataFrame, popular: DataFrame, linked: DataFrame, suggestions: int) -> DataFrame:
+    """(customer, master_id, score): the first of the `popular` families and of those `linked` to the customer's latest one.
+
+    Each customer meets `owned` + `suggestions` of both, so that enough are left without those bought already.
+    """
+    linked = linked.withColumn("place", F.row_number().over(Window.partitionBy("latest").orderBy(F.desc("score"), "master_id")))
+    places = latest.select(CUSTOMER, "latest", F.explode(F.sequence(F.lit(1), F.col("owned").cast("int") + suggestions)).alias("place"))
+    best_sellers = places.join(popular, "place").select(CUSTOMER, "master_id", F.col("share").alias("score"))
+    return best_sellers.unionByName(places.join(linked, ["latest", "place"]).select(CUSTOMER, "master_id", "score"))
+
+
 def next_product(sales: DataFrame, products: DataFrame, as_of=None, suggestions: int = 5, shrink: float = 50.0, deviations: float = 3.0) -> DataFrame:
     """Product families that each customer is likely to buy next, of those they have not bought yet.
 
     A family's score is its share of all first purchases. Families that follow the customer's latest one
     clearly more often than chance would have it (by `deviations` standard deviations) get the surplus
-    on top, shrunk where that latest one has few followers. Customers meet only these families and as many of the
-    most popular ones as they can have bought already, plus `suggestions`, so nobody is compared with the whole catalogue.
+    on top, shrunk where that latest one has few followers. Of these families and of the most popular ones, customers
+    meet only the first: as many as they can have bought already, plus `suggestions`. So nobody is compared with the
+    whole catalogue, however many families follow a well-known one.
     """
     kept = sales.where((F.col(DAY) < date_literal(parse_as_of(as_of))) & F.col(CUSTOMER).isNotNull())
     masters = products.where("master_id is not null").select("item_variation_id", "master_id")
@@ -65,8 +77,7 @@ def next_product(sales: DataFrame, products: DataFrame, as_of=None, suggestions:
         F.col("master_id").alias("latest"), F.col("next").alias("master_id"), (F.col("share") + (F.col("times") - chance) / (F.col("all") + shrink)).alias("score")
     )
     latest = bought.where("next is null").select(CUSTOMER, F.col("master_id").alias("latest"), "owned")
-    best_sellers = latest.select(CUSTOMER, F.explode(F.sequence(F.lit(1), F.col("owned").cast("int") + suggestions)).alias("place")).join(popular, "place")
-    offers = best_sellers.select(CUSTOMER, "master_id", F.col("share").alias("score")).unionByName(latest.join(linked, "latest").select(CUSTOMER, "master_id", "score"))
+    offers = first_choices(latest, popular, linked, suggestions)
     offers = offers.groupBy(CUSTOMER, "master_id").agg(F.max("score").alias("score")).join(bought.select(CUSTOMER, "master_id"), [CUSTOMER, "master_id"], "left_anti")
     rank = F.row_number().over(own.orderBy(F.desc("score"), "master_id"))
     return offers.select(CUSTOMER, rank.alias("rank"), "master_id").where(F.col("rank") <= suggestions)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.plans import customers
+from sparkmart.plans.customers import baskets
 
 LINES = "order_id bigint, item_variation_id bigint, customer_surrogate_key bigint, order_purchased_on date"
 D = dt.date
@@ -58,6 +59,17 @@ def test_next_products_are_new_to_their_customer(spark):
     assert all(m != 3 for (c, _), m in offers.items() if c == 3)
 
 
+def test_customers_meet_few_of_many_linked_families(spark):
+    """Sixty families follow family 0; its customers meet the best of them only, one more for each family they own."""
+    latest = spark.createDataFrame([(1, 0, 1), (2, 0, 3), (3, 7, 1)], "customer_surrogate_key bigint, latest bigint, owned bigint")
+    popular = spark.createDataFrame([(100 + i, 0.01, i) for i in range(1, 30)], "master_id bigint, share double, place int")
+    linked = spark.createDataFrame([(0, i, i / 100) for i in range(1, 61)], "latest bigint, master_id bigint, score double")
+    found = {}
+    for r in baskets.first_choices(latest, popular, linked, 2).collect():
+        found.setdefault(r.customer_surrogate_key, []).append(r.master_id)
+    assert {c: sorted(m) for c, m in found.items()} == {1: [58, 59, 60, 101, 102, 103], 2: [56, 57, 58, 59, 60, 101, 102, 103, 104, 105], 3: [101, 102, 103]}
+
+
 def test_next_products_reach_what_best_sellers_reach(spark, sf001):
     from oracle import duck_rows
 
