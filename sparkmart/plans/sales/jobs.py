@@ -6,11 +6,10 @@ sales plan. They are never joined to each other.
 
 Plan notes for large inputs:
 * Every fact scan gets its date range and channel list as pushed-down Parquet filters.
-* Aggregations use map-side partial aggregation. The actuals keep their plain sums, their two
-  distinct order counts and their customer counts in separate aggregations over the same lines:
-  order counts shuffle on (group keys, order id) first and customers are grouped per (group keys,
-  customer) first, so a hot item or channel is spread over many tasks before the per-group merge,
-  and no line is copied with the sum buffers attached.
+* Aggregations use map-side partial aggregation. Only the actuals bring their lines together as they
+  are: a group there is one product's sales in a week through one channel, so groups are many and small,
+  and counts of distinct orders and customers need no copies of the lines. Measures of a few large
+  groups spread each over many tasks by order and customer before the per-group merge.
 * The actuals group by one compact product key instead of eight catalogue columns; the
   attributes are joined back to the aggregated rows.
 * Columns that are functions of other grouping keys (calendar labels, launch weeks, the
@@ -27,7 +26,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import (
@@ -198,6 +197,46 @@ def customer_revenue_measures() -> dict[str, Column]:
     }
 
 
+_IDS = ("order_id", "order_external_id", "customer_surrogate_key")
+
+
+def _any_new(new_global: Column, new_channel: Column) -> list[Column]:
+    return [F.bool_or(new_global).alias("_new_global"), F.bool_or(new_channel).alias("_new_channel")]
+
+
+def measures_of_small_groups(rows: DataFrame, keys: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+    """The same measures as ``grouped_measures``, for groups that are many and small.
+
+    Nothing is saved by summing up such groups before they are brought together, so each line moves once, as it
+    is, to the task of its group. There it is marked where it is the first one with its order, external
+    order or customer in the group, and the marks are counted.
+    """
+    def within(column: str) -> Window:
+        return Window.partitionBy(column, *keys).orderBy(column)
+
+    def first(column: str) -> Column:
+        return (F.row_number().over(within(column)) == 1) & F.col(column).isNotNull()
+
+    everywhere = within("customer_surrogate_key").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    new_global, new_channel = _new_customer_flags()
+    marked = rows.repartition(*keys).select(
+        "*",
+        first("order_id").alias("_order"),
+        first("order_external_id").alias("_external"),
+        first("customer_surrogate_key").alias("_customer"),
+        F.bool_or(new_global).over(everywhere).alias("_new_global"),
+        F.bool_or(new_channel).over(everywhere).alias("_new_channel"),
+    )
+    return marked.groupBy(*keys).agg(
+        *[c.alias(n) for n, c in sums.items()],
+        F.count_if("_order").alias("orders_plenty_quantity"),
+        F.count_if("_external").alias("orders_external_quantity"),
+        F.count_if("_customer").alias("customers_quantity"),
+        F.count_if(F.col("_customer") & F.col("_new_global")).alias("global_NC"),
+        F.count_if(F.col("_customer") & F.col("_new_channel")).alias("channel_NC"),
+    )
+
+
 def grouped_measures(rows: DataFrame, keys: Sequence[str], sums: dict[str, Column]) -> DataFrame:
     """``sums`` per group, with its distinct orders, customers and new customers, in one read of the lines.
 
@@ -696,7 +735,7 @@ def sales_actuals(
     sums.update(revenue_measures(cfg))
     sums.update(customer_revenue_measures())
     sums.update(cost_measures())
-    agg = grouped_measures(rows, _ACTUALS_KEYS, sums)
+    agg = measures_of_small_groups(rows, _ACTUALS_KEYS, sums)
     attrs = catalogue.where(F.col("product_key") == F.col("item_variation_id")).select("product_key", *_PRODUCT_ATTRS)
     return _finish_branch(agg.join(attrs, "product_key", "left"), launches, cfg)
 

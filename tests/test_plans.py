@@ -52,3 +52,10 @@ def test_sales_lines_are_read_once_for_all_measures(spark, sf001):
     report.collect()
     executed = _plan(report).split("== Initial Plan ==")[0]
     assert sum("FileScan" in line and "order_referrer_grouping" in line for line in executed.splitlines()) == 2
+
+
+def test_sales_lines_are_not_copied_for_distinct_counts(spark, sf001):
+    """Actuals have small groups, to whose tasks each line moves once."""
+    from sparkmart.plans import sales
+
+    assert "Generate explode" not in _plan(sales.run_sales_actuals(spark, sf001, "2024-07-01"))
