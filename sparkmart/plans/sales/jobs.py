@@ -240,29 +240,26 @@ def measures_of_small_groups(rows: DataFrame, keys: Sequence[str], sums: dict[st
 def grouped_measures(rows: DataFrame, keys: Sequence[str], sums: dict[str, Column]) -> DataFrame:
     """``sums`` per group, with its distinct orders, customers and new customers, in one read of the lines.
 
-    Each line is laid out four times: once with its amounts, and once each with only its order id,
-    external order id or customer. The first aggregation (map-side combined) leaves one row per group
-    and id, with "any line new" flags, and the second counts those rows. NULL ids are not counted.
+    For a few large groups. Lines of one order are summed up first. Each of these rows is then laid out four
+    times: once with its sums, and once each with only its order id, external order id or customer. The next
+    aggregation leaves one row per group and id, with "any line new" flags, and the last counts those rows.
+    All but the last spread a group over many tasks. NULL ids are not counted.
     """
-    ids = ("order_id", "order_external_id", "customer_surrogate_key")
     new_global, new_channel = _new_customer_flags()
     part, customer = F.col("_part"), F.col("customer_surrogate_key")
-    flags = ("is_existing_customer", "is_existing_customer_channel")
-    amounts = [c for c in rows.columns if c not in (*keys, *ids, *flags)]
-    laid = rows.withColumn("_part", F.explode(F.array(*[F.lit(i) for i in range(len(ids) + 1)]))).select(
+    flags = ("_new_global", "_new_channel")
+    per_order = rows.groupBy(*keys, *_IDS).agg(*[c.alias(n) for n, c in sums.items()], *_any_new(new_global, new_channel))
+    laid = per_order.withColumn("_part", F.explode(F.array(*[F.lit(i) for i in range(len(_IDS) + 1)]))).select(
         *keys,
         "_part",
         *flags,
-        *[F.when(part == i, F.col(c)).alias(c) for i, c in enumerate(ids, 1)],
-        *[F.when(part == 0, F.col(c)).alias(c) for c in amounts],
-    )
-    per_id = laid.groupBy(*keys, "_part", *ids).agg(
-        *[c.alias(n) for n, c in sums.items()],
-        F.bool_or(new_global).alias("_new_global"),
-        F.bool_or(new_channel).alias("_new_channel"),
+        *[F.when(part == i, F.col(c)).alias(c) for i, c in enumerate(_IDS, 1)],
+        *[F.when(part == 0, F.col(n)).alias(n) for n in sums],
     )
+    per_id = laid.groupBy(*keys, "_part", *_IDS).agg(*[F.sum(n).alias(n) for n in sums], *_any_new(*map(F.col, flags)))
+    types = dict(per_order.dtypes)
     return per_id.groupBy(*keys).agg(
-        *[F.any_value(F.when(part == 0, F.col(n)), True).alias(n) for n in sums],
+        *[F.any_value(F.when(part == 0, F.col(n)), True).cast(types[n]).alias(n) for n in sums],
         F.count("order_id").alias("orders_plenty_quantity"),
         F.count("order_external_id").alias("orders_external_quantity"),
         F.count(customer).alias("customers_quantity"),

@@ -59,3 +59,10 @@ def test_sales_lines_are_not_copied_for_distinct_counts(spark, sf001):
     from sparkmart.plans import sales
 
     assert "Generate explode" not in _plan(sales.run_sales_actuals(spark, sf001, "2024-07-01"))
+
+
+def test_lines_of_an_order_are_summed_up_before_they_are_laid_out(spark, sf001):
+    from sparkmart.plans import sales
+
+    above, below = _plan(sales.run_customer_metrics(spark, sf001)).split("Generate explode")
+    assert "HashAggregate" in above and "HashAggregate" in below
