@@ -18,7 +18,7 @@ from sparkmart.llm.licenses import detect, license_rules, scan_licenses
 from sparkmart.llm.line_dedup import drop_repeated_lines
 from sparkmart.llm.mixing import mix_sources
 from sparkmart.llm.near_dedup import near_groups
-from sparkmart.llm.ngram_join import jaccard_groups
+from sparkmart.llm.ngram_join import _sets_of, jaccard_groups
 from sparkmart.llm.phrase_repeats import remove_repeated_phrases
 from sparkmart.llm.repeats import settle
 from sparkmart.llm.suffix_tree_lm import score_texts
@@ -364,3 +364,11 @@ def test_only_wanted_languages_go_on(spark):
     docs = spark.createDataFrame([(*r, None, None, None, None) for r in rows], SCHEMA)
     assert {r["doc_id"] % 2 for r in corpus_pipeline.known_language(spark, docs, "", ["ab"]).collect()} == {1}
     assert corpus_pipeline.known_language(spark, docs, "").count() == 20
+
+
+def test_sets_of_candidates_take_one_python_process_a_task(spark):
+    """Made-up texts; only the wanted document's set is built, and null texts and ids do no harm."""
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "g h"), (3, None), (None, "a b")], "id bigint, text string")
+    found = _sets_of(docs, spark.createDataFrame([(1, 0), (3, 0)], "id bigint, own int"), 5)
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("MapInArrow") == 1
+    assert {(r["id"], len(r["items"]) // 8) for r in found.collect()} == {(1, 2), (3, 0)}
