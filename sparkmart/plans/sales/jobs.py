@@ -204,12 +204,15 @@ def _any_new(new_global: Column, new_channel: Column) -> list[Column]:
     return [F.bool_or(new_global).alias("_new_global"), F.bool_or(new_channel).alias("_new_channel")]
 
 
-def measures_of_small_groups(rows: DataFrame, keys: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+def measures_of_small_groups(
+    rows: DataFrame, keys: Sequence[str], sums: dict[str, Column], labels: Sequence[str] = ()
+) -> DataFrame:
     """The same measures as ``grouped_measures``, for groups that are many and small.
 
-    Nothing is saved by summing up such groups before they are brought together, so each line moves once, as it
-    is, to the task of its group. There it is marked where it is the first one with its order, external
-    order or customer in the group, and the marks are counted.
+    Nothing is saved by summing up such groups before they are brought together, so ``rows`` come as lines that are
+    partitioned by some of ``keys`` already and do not move again. A line is marked where it is the first one with
+    its order, external order or customer in the group, and the marks are counted. ``labels`` are functions of the
+    keys and stay beside them.
     """
     def within(column: str) -> Window:
         return Window.partitionBy(column, *keys).orderBy(column)
@@ -219,7 +222,7 @@ def measures_of_small_groups(rows: DataFrame, keys: Sequence[str], sums: dict[st
 
     everywhere = within("customer_surrogate_key").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     new_global, new_channel = _new_customer_flags()
-    marked = rows.repartition(*keys).select(
+    marked = rows.select(
         "*",
         first("order_id").alias("_order"),
         first("order_external_id").alias("_external"),
@@ -227,7 +230,7 @@ def measures_of_small_groups(rows: DataFrame, keys: Sequence[str], sums: dict[st
         F.bool_or(new_global).over(everywhere).alias("_new_global"),
         F.bool_or(new_channel).over(everywhere).alias("_new_channel"),
     )
-    return marked.groupBy(*keys).agg(
+    return marked.groupBy(*keys, *labels).agg(
         *[c.alias(n) for n, c in sums.items()],
         F.count_if("_order").alias("orders_plenty_quantity"),
         F.count_if("_external").alias("orders_external_quantity"),
@@ -317,6 +320,14 @@ def daily_stock(inventory: DataFrame) -> DataFrame:
     )
 
 
+def weekly_stock(inventory: DataFrame) -> DataFrame:
+    """``daily_stock`` with the days of a week in one row: ``days`` maps each to its stock and snapshots."""
+    day = F.struct("order_purchased_on", F.struct("stock", "snapshots"))
+    return daily_stock(inventory).groupBy("master_id", week_label("order_purchased_on").alias("week_ISO")).agg(
+        F.map_from_entries(F.collect_list(day)).alias("days")
+    )
+
+
 def stock_measures(mean_stock: Column | None = None, units: Column | None = None) -> dict[str, Column]:
     mean_stock = F.avg("daily_total_quantity") if mean_stock is None else mean_stock
     units = F.sum(F.col("item_quantity_4er") * _p()) if units is None else units
@@ -629,8 +640,12 @@ _AGG_KEYS = (
 
 def _finish_branch(agg: DataFrame, launches: DataFrame, cfg: SalesConfig) -> DataFrame:
     """Attach the derived keys to an aggregated branch and pad it to the report layout."""
-    weeks = launches.select("master_id", "product_launch_week", "calculated_launch_week")
-    out = agg.join(weeks, "master_id", "left").select(
+    return _labelled(agg.join(launches.select("master_id", *_LAUNCH_WEEKS), "master_id", "left"), cfg)
+
+
+def _labelled(agg: DataFrame, cfg: SalesConfig) -> DataFrame:
+    """Keys that follow from those of the row itself, in the report layout."""
+    out = agg.select(
         "*",
         *_calendar_from_labels(),
         ch.overstocked(F.col("brand_name"), F.col("product_asin"), cfg.rules).alias("overstocked_flag"),
@@ -638,6 +653,8 @@ def _finish_branch(agg: DataFrame, launches: DataFrame, cfg: SalesConfig) -> Dat
     return pad_columns(out, REPORT_LAYOUT)
 
 
+_LAUNCH_WEEKS = ("product_launch_week", "calculated_launch_week")
+
 # Catalogue attributes among the report keys; each is a function of the catalogue row.
 _PRODUCT_ATTRS = (
     "product_type",
@@ -651,8 +668,8 @@ _PRODUCT_ATTRS = (
 )
 
 # Grouping keys of the actuals: the report keys with the catalogue attributes replaced by one
-# product_key (see product_group_keys).
-_ACTUALS_KEYS = tuple(k for k in _AGG_KEYS if k not in _PRODUCT_ATTRS) + ("product_key",)
+# product_key (see product_group_keys) and its master.
+_ACTUALS_KEYS = tuple(k for k in _AGG_KEYS if k not in _PRODUCT_ATTRS) + ("product_key", "master_id")
 
 
 def product_group_keys(products: DataFrame) -> DataFrame:
@@ -660,7 +677,7 @@ def product_group_keys(products: DataFrame) -> DataFrame:
 
     ``product_key`` is the smallest item_variation_id among rows with the same eight attributes, and
     NULL when all eight are NULL (the same attributes as a sale without a catalogue row). Grouping
-    sales by it is grouping by the attributes, but shuffles one long instead of eight columns.
+    sales by it is grouping by the attributes, but compares one long instead of eight columns.
     """
     attrs = products.select(
         "item_variation_id",
@@ -699,17 +716,18 @@ def sales_actuals(
     Every sales line counts once, however often its day's stock or price was loaded. Mean stock is over
     the snapshots of all lines. ``pricing`` (product_asin, pricing_date, list_price, list_price_d2c) adds
     same-day mean list prices; without it the two price columns are NULL.
+
+    Lines get all they need of their product at once. Then they move to the task of their master and week, where
+    they meet the week's stock and are grouped, so the wide rows of the report never move.
     """
     if launches is None:
         launches = launch_dates(sales, products, as_of, cfg)
-    kept = sales.where(
-        F.col("order_referrer_grouping").isin(*cfg.rules.sales_channels)
-        & (F.col("order_purchased_on") >= date_literal(cfg.start_date))
-        & (F.col("order_purchased_on") < date_literal(parse_as_of(as_of)))
-    )
-    catalogue = product_group_keys(products)
-    rows = kept.join(catalogue.select("item_variation_id", "master_id", "product_asin", "product_key"), "item_variation_id", "left")
-    rows = rows.join(daily_stock(inventory), ["master_id", "order_purchased_on"], "left")
+    def in_range(day: str) -> Column:
+        return (F.col(day) >= date_literal(cfg.start_date)) & (F.col(day) < date_literal(parse_as_of(as_of)))
+
+    kept = sales.where(F.col("order_referrer_grouping").isin(*cfg.rules.sales_channels) & in_range("order_purchased_on"))
+    catalogue = product_group_keys(products).join(launches.select("master_id", *_LAUNCH_WEEKS), "master_id", "left")
+    rows = kept.join(catalogue, "item_variation_id", "left")
     if pricing is not None:
         prices = pricing.groupBy("product_asin", F.col("pricing_date").alias("order_purchased_on")).agg(
             F.max("list_price").alias("list_price"), F.max("list_price_d2c").alias("list_price_d2c")
@@ -725,6 +743,9 @@ def sales_actuals(
         ch.sales_platform_detailed(g).alias("platform_detailed"),
         ch.sales_platform_detailed_country(g, n).alias("platform_detailed_country"),
     )
+    meeting = ["master_id", "week_ISO"]
+    rows = rows.repartition(*meeting).join(weekly_stock(inventory.where(in_range("inventory_date"))), meeting, "left")
+    rows = rows.withColumn("_day", F.try_element_at("days", F.col("order_purchased_on"))).select("*", "_day.*")
     sums = stock_measures(F.try_divide(F.sum("stock"), F.sum("snapshots")).cast("double"))
     if pricing is not None:
         sums["amazon_price"] = F.avg("list_price")
@@ -732,9 +753,8 @@ def sales_actuals(
     sums.update(revenue_measures(cfg))
     sums.update(customer_revenue_measures())
     sums.update(cost_measures())
-    agg = measures_of_small_groups(rows, _ACTUALS_KEYS, sums)
-    attrs = catalogue.where(F.col("product_key") == F.col("item_variation_id")).select("product_key", *_PRODUCT_ATTRS)
-    return _finish_branch(agg.join(attrs, "product_key", "left"), launches, cfg)
+    labels = [c for c in (*_PRODUCT_ATTRS, *_LAUNCH_WEEKS) if c not in _ACTUALS_KEYS]
+    return _labelled(measures_of_small_groups(rows, _ACTUALS_KEYS, sums, labels), cfg)
 
 
 def marketing_costs_branch(
@@ -800,13 +820,17 @@ def sales_report(
     cfg: SalesConfig = SalesConfig(),
     pricing: DataFrame | None = None,
 ) -> DataFrame:
-    """Actuals, marketing costs and targets stacked as separate 55-column rows (SQL UNION)."""
+    """Actuals, marketing costs and targets stacked as separate 55-column rows (SQL UNION).
+
+    Actuals are one row per group, and each has an order status, which the others never have. So they have no
+    duplicates, and only the others are compared.
+    """
     launches = launch_dates(sales, products, as_of, cfg)
-    return union_distinct(
-        sales_actuals(sales, products, inventory, as_of, cfg, pricing, launches),
+    others = union_distinct(
         marketing_costs_branch(costs, products, launches, as_of, cfg),
         targets_branch(plan, products, launches, as_of, cfg),
     )
+    return sales_actuals(sales, products, inventory, as_of, cfg, pricing, launches).unionByName(others)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -61,6 +61,26 @@ def test_sales_lines_are_not_copied_for_distinct_counts(spark, sf001):
     assert "Generate explode" not in _plan(sales.run_sales_actuals(spark, sf001, "2024-07-01"))
 
 
+def test_sales_lines_move_twice_on_their_way_into_the_report(spark, sf001):
+    """Once to their product and once to their master and week, also when no table is small enough to be sent around."""
+    from sparkmart.plans import sales
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        above = _plan(sales.run_sales_report(spark, sf001, "2024-07-01")).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    at = next(i for i, line in enumerate(above) if "FileScan" in line and "item_revenue_net" in line)
+    moves, level = 0, depth(above[at])
+    for line in reversed(above[:at]):
+        if depth(line) < level:
+            level = depth(line)
+            moves += line.lstrip(" :+-").startswith("Exchange")
+    assert moves == 2
+
+
 def test_lines_of_an_order_are_summed_up_before_they_are_laid_out(spark, sf001):
     from sparkmart.plans import sales
 
