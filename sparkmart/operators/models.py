@@ -56,7 +56,10 @@ def boosted(
     label: str, seed: int = 42, rounds: int = 100, max_depth: int = 3, step: float = 0.1, checkpoint: bool = False
 ) -> GBTRegressor:
     """Gradient-boosted trees on squared error. With ``checkpoint``, lineage is cut every ten
-    rounds in the session's checkpoint folder, so a lost executor recomputes at most ten rounds."""
+    rounds in the session's checkpoint folder, so a lost executor recomputes at most ten rounds.
+
+    Rows find their node by walking the small tree of the round. Keeping the node of each row instead gives the
+    same trees, but stores a new copy of all of them at every level."""
     return GBTRegressor(
         featuresCol=FEATURES_COL,
         labelCol=label,
@@ -65,7 +68,7 @@ def boosted(
         stepSize=step,
         lossType="squared",
         seed=seed,
-        cacheNodeIds=checkpoint,
+        cacheNodeIds=False,
         checkpointInterval=10 if checkpoint else -1,
     )
 

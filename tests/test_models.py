@@ -99,3 +99,13 @@ def test_same_rows_give_the_same_trees_from_any_files(spark, sf0001, scratch):
         found.append(model.stages[-1].featureImportances.toArray())
         kept.unpersist()
     assert np.allclose(found[0], found[1], atol=1e-9)
+
+
+def test_boosting_keeps_no_nodes_and_grows_the_same_trees(spark, sf0001):
+    estimator = shop_revenue.estimators(spark)["XGBoost"]
+    assert not estimator.getCacheNodeIds() and estimator.getCheckpointInterval() == 10
+    few = estimator.copy({estimator.maxIter: 12})
+    rows = ml.persist_for_training(shop_revenue.model_rows(spark, sf0001), "shop_day_id")
+    trees = [ml.fit(rows, ds.SHOP_FEATURES, e).stages[-1].toDebugString for e in (few, few.copy({few.cacheNodeIds: True}))]
+    rows.unpersist()
+    assert trees[0].split("\n", 1)[1] == trees[1].split("\n", 1)[1]
